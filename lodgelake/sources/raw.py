@@ -62,9 +62,10 @@ def _root_uri(root: str) -> str:
     return "file:" + os.path.abspath(root)
 
 
-def _with_positions(df: DataFrame, root: str) -> DataFrame:
+def with_positions(df: DataFrame, root: str, path: str = "_metadata.file_path") -> DataFrame:
     """Add src_file (path relative to `root`) and src_line (1-based record
-    position within its file).
+    position within its file). `path` names the column holding each record's
+    file path.
 
     Multi-line CSV files are never split, so a file's records sit in one task
     in file order and monotonically_increasing_id() numbers them consecutively;
@@ -72,9 +73,9 @@ def _with_positions(df: DataFrame, root: str) -> DataFrame:
     minimum is a small table (one row per file) joined back.
     """
     prefix = _root_uri(root) + "/"
-    fp = F.regexp_replace(F.col("_metadata.file_path"), "^file:///", "file:/")
+    fp = F.regexp_replace(F.col(path), "^file:///", "file:/")
     tagged = df.select(
-        "*",
+        *[c for c in df.columns if c not in ("_metadata", path)],
         F.when(fp.startswith(prefix), F.substring(fp, len(prefix) + 1, 1 << 20))
          .otherwise(fp).alias("src_file"),
         F.monotonically_increasing_id().alias("_pos"))
@@ -113,7 +114,7 @@ def scan_export_csv(spark: SparkSession, root: str, mode: str = "PERMISSIVE") ->
     header = export_header(spark, root)
     df = _csv_reader(spark, mode).schema(header).csv(root)
     cols = [c for c in header.fieldNames() if c not in POSITION_COLUMNS]
-    return clean_null_tokens(_with_positions(df.select(*cols, "_metadata"), root))
+    return clean_null_tokens(with_positions(df.select(*cols, "_metadata"), root))
 
 
 def scan_export_csv_strict(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -130,7 +131,7 @@ def scan_export_csv_strict(spark: SparkSession, root: str) -> tuple[DataFrame, D
           .option("enforceSchema", False)
           .schema(schema).csv(root))
     cols = [c for c in header.fieldNames() if c not in POSITION_COLUMNS]
-    positioned = _with_positions(df.select(*cols, CORRUPT_COLUMN, "_metadata"), root)
+    positioned = with_positions(df.select(*cols, CORRUPT_COLUMN, "_metadata"), root)
     accepted = clean_null_tokens(
         positioned.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN))
     rejected = positioned.where(F.col(CORRUPT_COLUMN).isNotNull()).select(

@@ -74,15 +74,16 @@ def with_positions(df: DataFrame, root: str, path: str = "_metadata.file_path")
     """
     prefix = _root_uri(root) + "/"
     fp = F.regexp_replace(F.col(path), "^file:///", "file:/")
+    fields = [c for c in df.columns if c not in ("_metadata", path)]
     tagged = df.select(
-        *[c for c in df.columns if c not in ("_metadata", path)],
+        *fields,
         F.when(fp.startswith(prefix), F.substring(fp, len(prefix) + 1, 1 << 20))
          .otherwise(fp).alias("src_file"),
         F.monotonically_increasing_id().alias("_pos"))
     firsts = tagged.groupBy("src_file").agg(F.min("_pos").alias("_first"))
-    return (tagged.join(firsts, "src_file")
-                  .withColumn("src_line", F.col("_pos") - F.col("_first") + F.lit(1))
-                  .drop("_pos", "_first"))
+    joined = tagged.join(firsts, "src_file")
+    return joined.select(*fields, "src_file",
+                         (F.col("_pos") - F.col("_first") + F.lit(1)).alias("src_line"))
 
 
 def _csv_reader(spark: SparkSession, mode: str):

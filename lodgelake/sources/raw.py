@@ -122,8 +122,9 @@ def scan_export_csv_strict(spark: SparkSession, root: str) -> tuple[DataFrame, D
     """Strict read: (accepted, rejected).
 
     A record with too few or too many fields is neither padded nor truncated:
-    it goes to `rejected` as (src_file, src_line, record) with its raw text,
-    and every other record to `accepted`. The split happens in one scan.
+    it goes to `rejected` as (src_file, src_line, record, fields...) with its
+    raw text and whatever fields could be read, and every other record to
+    `accepted`.
     """
     header = export_header(spark, root)
     schema = T.StructType(header.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
@@ -136,7 +137,7 @@ def scan_export_csv_strict(spark: SparkSession, root: str) -> tuple[DataFrame, D
     accepted = clean_null_tokens(
         positioned.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN))
     rejected = positioned.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
-        "src_file", "src_line", F.col(CORRUPT_COLUMN).alias("record"))
+        "src_file", "src_line", F.col(CORRUPT_COLUMN).alias("record"), *cols)
     return accepted, rejected
 
 

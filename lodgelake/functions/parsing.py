@@ -31,6 +31,16 @@ DATE_PART = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})"
 # Leading or trailing whitespace of any Unicode kind (tabs, no-break spaces...).
 # (?U) makes Java's \s match the Unicode White_Space property.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property, in code point order:
+# tab, line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, en quad .. hair space (U+2000-U+200A),
+# line separator, paragraph separator, narrow no-break space, medium
+# mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -44,8 +54,11 @@ def null_tokens_to_null(c: Column | str) -> Column:
 
 
 def strip_edges(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace of every Unicode kind."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove leading and trailing whitespace of every Unicode kind.
+
+    Same result as removing EDGE_SPACE matches, without a regular expression.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def safe_double(c: Column | str) -> Column:

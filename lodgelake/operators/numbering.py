@@ -1,17 +1,23 @@
 """Gap-free row numbers in file order, computed in parallel.
 
 A global ``row_number() OVER (ORDER BY file, line)`` would send every row to
-one task. Instead the rows are cut into blocks of at most ``block_rows``
-consecutive line positions of one file:
-
-1. count the rows of every (file, block) - a map-side combined aggregate whose
-   result has one row per block;
-2. turn those counts into the number of rows before each block: a running sum
-   over the blocks of a file, plus a running sum over per-file totals (tables
-   of one row per block and one row per file);
-3. join the offsets back on (file, block) and add a ``row_number`` within the
-   block. The join and the window share the (file, block) partitioning, so
-   the data is shuffled once, and no task ever holds more than one block.
+one task. Instead rows are grouped into blocks of ``block_rows`` consecutive
+line positions of one file, and blocks into chunks of ``chunk_blocks``:
+
+1. per (file, block): row count, first and last line - a map-side combined
+   aggregate over the two position columns, with one row per block;
+2. the number of rows before each block, from three small running sums: over
+   the blocks of a chunk, the chunks of a file and the files. Each window
+   holds at most ``chunk_blocks`` blocks, one file's chunks, or one row per
+   file, so a file holding a third of all rows never crowds one task;
+3. the block table is joined to the rows: broadcast when its measured block
+   count is at most ``max_broadcast_blocks`` (about 80 bytes a block), a
+   sort-merge join on (file, block) otherwise. A position identifies
+   one row, so in a block whose row count equals its line range the row's
+   rank is ``line - first + 1``: those rows are numbered where they are read,
+   without a shuffle. Only rows of blocks with gaps in their lines are
+   shuffled by (file, block) and ranked with ``row_number``, at most one
+   block per window partition.
 
 The numbers depend only on the (file, line) order, never on how the input
 is split, so reruns and recomputed partitions give the same ids.
@@ -22,7 +28,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 1 << 15
+DEFAULT_BLOCK_ROWS = 1 << 20
+DEFAULT_CHUNK_BLOCKS = 1 << 10
+# Block tables up to this many rows (about 16 MB) are broadcast to the scan.
+DEFAULT_MAX_BROADCAST_BLOCKS = 200_000
+
+
+def _running_before(df: DataFrame, partition: list[str], order: str, value: str, name: str) -> DataFrame:
+    """Add `name` = sum of `value` over earlier rows of the same partition."""
+    w = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn(name, F.coalesce(F.sum(value).over(w), F.lit(0)))
+
+
+def block_offsets(blocks: DataFrame, chunk_blocks: int = DEFAULT_CHUNK_BLOCKS) -> DataFrame:
+    """Add `_nb_offset`, the rows before each block, to a table of
+    (_nb_file, _nb_block, _nb_rows, ...)."""
+    blocks = blocks.withColumn("_nb_chunk", F.floor(F.col("_nb_block") / F.lit(chunk_blocks)).cast("bigint"))
+    in_chunk = _running_before(blocks, ["_nb_file", "_nb_chunk"], "_nb_block", "_nb_rows", "_nb_before_block")
+
+    chunks = blocks.groupBy("_nb_file", "_nb_chunk").agg(F.sum("_nb_rows").alias("_nb_chunk_rows"))
+    in_file = _running_before(chunks, ["_nb_file"], "_nb_chunk", "_nb_chunk_rows", "_nb_before_chunk")
+
+    files = chunks.groupBy("_nb_file").agg(F.sum("_nb_chunk_rows").alias("_nb_file_rows"))
+    # One row per file: a small table, ordered once to place the files.
+    across = _running_before(files, [], "_nb_file", "_nb_file_rows", "_nb_before_file")
+
+    offset = F.col("_nb_before_file") + F.col("_nb_before_chunk") + F.col("_nb_before_block")
+    return (in_chunk.join(in_file.select("_nb_file", "_nb_chunk", "_nb_before_chunk"), ["_nb_file", "_nb_chunk"])
+                    .join(across.select("_nb_file", "_nb_before_file"), "_nb_file")
+                    .withColumn("_nb_offset", offset)
+                    .drop("_nb_chunk", "_nb_before_block", "_nb_before_chunk", "_nb_before_file"))
 
 
 def sequential_ids(
@@ -31,33 +66,35 @@ def sequential_ids(
     file: str | None = None,
     id_col: str = "id",
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    chunk_blocks: int = DEFAULT_CHUNK_BLOCKS,
+    max_broadcast_blocks: int = DEFAULT_MAX_BROADCAST_BLOCKS,
 ) -> DataFrame:
     """Add `id_col` = 1 + number of rows before this one in (file, line) order.
 
-    `line` must be an integral column; `file` is an optional string column
-    ordered by binary string comparison. Rows tied on (file, line) are
-    numbered in an arbitrary but consecutive order.
+    `line` is an integral position and (file, line) identifies a row; `file`
+    is an optional string column ordered by binary string comparison. Runs
+    one small job to size the block table before the plan is returned.
     """
     file_key: Column = F.col(file) if file is not None else F.lit("")
     keyed = df.withColumn("_nb_file", file_key).withColumn(
         "_nb_block", F.floor(F.col(line) / F.lit(block_rows)).cast("bigint"))
+    blocks = keyed.groupBy("_nb_file", "_nb_block").agg(
+        F.count(F.lit(1)).alias("_nb_rows"), F.min(line).alias("_nb_first"), F.max(line).alias("_nb_last"))
+    table = block_offsets(blocks, chunk_blocks).select(
+        "_nb_file", "_nb_block", "_nb_offset", "_nb_first",
+        (F.col("_nb_rows") == F.col("_nb_last") - F.col("_nb_first") + F.lit(1)).alias("_nb_dense"))
 
-    sizes = keyed.groupBy("_nb_file", "_nb_block").agg(F.count(F.lit(1)).alias("_nb_rows"))
-    in_file = Window.partitionBy("_nb_file").orderBy("_nb_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_nb_before_block", F.coalesce(F.sum("_nb_rows").over(in_file), F.lit(0)))
-
-    files = sizes.groupBy("_nb_file").agg(F.sum("_nb_rows").alias("_nb_file_rows"))
-    # One row per file: a small table, ordered once to place the files.
-    across = Window.orderBy("_nb_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select(
-        "_nb_file", F.coalesce(F.sum("_nb_file_rows").over(across), F.lit(0)).alias("_nb_before_file"))
+    facts = table.agg(F.count(F.lit(1)).alias("blocks"), F.count_if(~F.col("_nb_dense")).alias("gappy")).first()
+    lookup = F.broadcast(table) if facts["blocks"] <= max_broadcast_blocks else table
+    joined = keyed.join(lookup, ["_nb_file", "_nb_block"])
+    internal = ["_nb_file", "_nb_block", "_nb_offset", "_nb_first", "_nb_dense"]
 
-    offsets = sizes.join(files, "_nb_file").select(
-        "_nb_file", "_nb_block",
-        (F.col("_nb_before_file") + F.col("_nb_before_block")).alias("_nb_offset"))
+    dense_id = (F.col("_nb_offset") + F.col(line) - F.col("_nb_first") + F.lit(1)).cast("bigint")
+    if facts["gappy"] == 0:
+        return joined.withColumn(id_col, dense_id).drop(*internal)
 
     within = Window.partitionBy("_nb_file", "_nb_block").orderBy(F.col(line))
-    numbered = keyed.join(offsets, ["_nb_file", "_nb_block"]).withColumn(
+    dense = joined.where(F.col("_nb_dense")).withColumn(id_col, dense_id)
+    gappy = joined.where(~F.col("_nb_dense")).withColumn(
         id_col, (F.col("_nb_offset") + F.row_number().over(within)).cast("bigint"))
-    return numbered.drop("_nb_file", "_nb_block", "_nb_offset")
+    return dense.unionByName(gappy).drop(*internal)

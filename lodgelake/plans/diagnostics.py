@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgelake.functions.parsing import WHITE_SPACE
 from lodgelake.functions.room_types import clean_room_type
 from lodgelake.operators.profiling import parse_failures
 from lodgelake.plans.schema import GROUP_KEYS, LISTING_COLUMNS, PARSED_COLUMNS
 from lodgelake.plans.silver import parsed_column
 
-# Characters with the Unicode White_Space property, as Java's (?U)\s sees them.
-_WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_EDGES = re.compile(f"^[{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+$")
+_EDGES = re.compile(f"^[{re.escape(WHITE_SPACE)}]+|[{re.escape(WHITE_SPACE)}]+$")
 
 
 def fold_text(text: str | None) -> str | None:

@@ -8,10 +8,21 @@ repeatably from the new id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelake.functions.parsing import safe_date, safe_double, safe_long
+from lodgelake.functions.parsing import (
+    DATE,
+    DATE_PART,
+    INTEGER,
+    NUMBER,
+    safe_date,
+    safe_double,
+    safe_long,
+    strip_edges,
+)
 from lodgelake.functions.room_types import (
     DEFAULT_SEED,
     bucket_choice,
@@ -32,7 +43,7 @@ from lodgelake.plans.schema import (
 
 
 def parsed_column(name: str):
-    """The parsing rule of a typed listing column."""
+    """The parsing rule of a typed listing column, as one Column expression."""
     if name in DOUBLE_COLUMNS:
         return safe_double(name)
     if name in LONG_COLUMNS:
@@ -42,9 +53,43 @@ def parsed_column(name: str):
     raise KeyError(f"{name} is not a typed listing column")
 
 
+def parse_listing_fields(df: DataFrame, keep: Sequence) -> DataFrame:
+    """`keep` (names or named expressions) plus the eight typed listing
+    columns, parsed from text.
+
+    Same rules as `parsed_column`, laid out as three projections so each
+    field is trimmed once and each guard is evaluated once per value: Spark
+    keeps projections apart when merging them would repeat a non-trivial
+    expression.
+    """
+    trimmed = df.select(*keep, *[strip_edges(c).alias(c) for c in PARSED_COLUMNS])
+    keep = trimmed.columns[:len(keep)]
+    staged = [*keep]
+    for c in PARSED_COLUMNS:
+        t = F.col(c)
+        if c in DATE_COLUMNS:
+            staged.append(F.when(t.rlike(DATE), F.regexp_extract(t, DATE_PART, 1).try_cast("date")).alias(c))
+            continue
+        staged.append(F.when(t.rlike(NUMBER), t.try_cast("double")).alias(f"_d_{c}"))
+        if c in LONG_COLUMNS:
+            staged.append(F.when(t.rlike(INTEGER), t.try_cast("bigint")).alias(f"_i_{c}"))
+    candidates = trimmed.select(*staged)
+    final = [*keep]
+    for c in PARSED_COLUMNS:
+        if c in DATE_COLUMNS:
+            final.append(F.col(c))
+        elif c in DOUBLE_COLUMNS:
+            final.append(F.col(f"_d_{c}").alias(c))
+        else:
+            d = F.col(f"_d_{c}")
+            whole = F.when(d == F.floor(d), d.try_cast("bigint"))
+            final.append(F.coalesce(F.col(f"_i_{c}"), whole).alias(c))
+    return candidates.select(*final)
+
+
 def parse_typed_columns(raw: DataFrame, keep: tuple[str, ...] = ("src_file", "src_line")) -> DataFrame:
     """`keep` columns plus the eight parsed listing columns; bad text is NULL."""
-    return raw.select(*keep, *[parsed_column(c).alias(c) for c in PARSED_COLUMNS])
+    return parse_listing_fields(raw, keep)
 
 
 def number_records(raw: DataFrame, line: str = "src_line", file: str | None = "src_file") -> DataFrame:
@@ -59,17 +104,22 @@ def imputed_listings(
     file: str | None = "src_file",
 ) -> DataFrame:
     """Silver columns plus the room type trail: raw `room_type`,
-    `room_type_clean`, `draw` and `imputed` (the label was drawn)."""
+    `room_type_clean`, `draw` and `imputed` (the label was drawn).
+
+    Fields are parsed and room types cleaned in the scan tasks, before
+    numbering, so any rows numbering has to shuffle carry typed values; only
+    the draw, which needs the id, comes after.
+    """
     require_columns(raw, REQUIRED_COLUMNS, "raw export")
     keep = [c for c in (file, line) if c is not None]
-    numbered = number_records(raw.select(*REQUIRED_COLUMNS, *keep), line=line, file=file)
-    clean = clean_room_type("room_type")
+    parsed = parse_listing_fields(
+        raw.select(*REQUIRED_COLUMNS, *keep),
+        [*keep, "neighbourhood", "room_type", clean_room_type("room_type").alias("room_type_clean")])
+    numbered = sequential_ids(parsed, line=line, file=file, id_col="id")
     draw = seeded_uniform("id", seed)
+    clean = F.col("room_type_clean")
     return numbered.select(
-        "id", "neighbourhood",
-        *[parsed_column(c).alias(c) for c in PARSED_COLUMNS],
-        "room_type",
-        clean.alias("room_type_clean"),
+        "id", "neighbourhood", *PARSED_COLUMNS, "room_type", "room_type_clean",
         draw.alias("draw"),
         fill_missing(clean, bucket_choice(draw)).alias("room_type_simulated"),
         clean.isNull().alias("imputed"),

@@ -17,13 +17,13 @@ def _rows(seed, files=4, max_lines=300):
     return out
 
 
-@pytest.mark.parametrize("seed,block", [(1, 7), (2, 64), (3, 1 << 15), (4, 1)])
-def test_ids_match_a_plain_sort(spark, seed, block):
+@pytest.mark.parametrize("seed,block,chunk", [(1, 7, 2), (2, 64, 3), (3, 1 << 15, 1024), (4, 1, 5)])
+def test_ids_match_a_plain_sort(spark, seed, block, chunk):
     rows = _rows(seed)
     expected = {(f, line): i + 1 for i, (f, line, _) in enumerate(sorted(rows))}
     df = spark.createDataFrame(rows, "src_file string, src_line long, v string").repartition(5)
     got = {(r.src_file, r.src_line): r.id for r in sequential_ids(df, "src_line", "src_file",
-                                                                 block_rows=block).collect()}
+                                                                 block_rows=block, chunk_blocks=chunk).collect()}
     assert got == expected
 
 
@@ -52,9 +52,36 @@ def test_ties_get_distinct_consecutive_ids(spark):
     assert ids == [1, 2, 3]
 
 
-def test_numbering_never_moves_rows_to_one_partition(spark):
-    df = spark.createDataFrame(_rows(5), "src_file string, src_line long, v string")
-    plan = sequential_ids(df, "src_line", "src_file")._jdf.queryExecution().executedPlan().toString()
-    # The only global ordering is over the per-file totals (one row per file).
-    assert plan.count("SinglePartition") <= 1
-    assert "RoundRobin" not in plan
+def _single_partition_inputs(df):
+    """Input column lists of every exchange into a single partition."""
+    text = df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    blocks = text.split("\n\n")
+    return [b for b in blocks if "Arguments: SinglePartition" in b]
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_numbering_never_moves_rows_to_one_partition(spark, seed):
+    df = spark.createDataFrame(_rows(seed), "src_file string, src_line long, v string")
+    numbered = sequential_ids(df, "src_line", "src_file", block_rows=16, chunk_blocks=4)
+    singles = _single_partition_inputs(numbered)
+    # Only the per-file totals (one row per file) are ever ordered in one task.
+    assert singles and all("_nb_file_rows" in b and " v#" not in b for b in singles)
+
+
+def test_dense_positions_need_no_shuffle_of_rows(spark):
+    df = spark.range(1, 5001).selectExpr("'f' AS src_file", "id AS src_line", "id * 2 AS v")
+    numbered = sequential_ids(df, "src_line", "src_file", block_rows=1000)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Window" not in plan.split("BroadcastExchange")[0]
+    assert [r.id for r in numbered.orderBy("src_line").collect()] == list(range(1, 5001))
+
+
+def test_large_block_tables_are_not_broadcast(spark):
+    rows = _rows(7)
+    df = spark.createDataFrame(rows, "src_file string, src_line long, v string")
+    numbered = sequential_ids(df, "src_line", "src_file", block_rows=4, max_broadcast_blocks=3)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or "_nb_offset" not in plan.split("BroadcastExchange")[1][:200]
+    expected = {(f, line): i + 1 for i, (f, line, _) in enumerate(sorted(rows))}
+    assert {(r.src_file, r.src_line): r.id for r in numbered.collect()} == expected

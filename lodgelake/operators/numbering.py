@@ -28,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelake.session import shared_folder
+
 DEFAULT_BLOCK_ROWS = 1 << 20
 DEFAULT_CHUNK_BLOCKS = 1 << 10
 # Block tables up to this many rows (about 16 MB) are broadcast to the scan.
@@ -84,6 +86,10 @@ def sequential_ids(
         "_nb_file", "_nb_block", "_nb_offset", "_nb_first",
         (F.col("_nb_rows") == F.col("_nb_last") - F.col("_nb_first") + F.lit(1)).alias("_nb_dense"))
 
+    # Materialise the small table once, in the session's shared checkpoint
+    # folder: it is sized here and then read by the join without recomputing.
+    shared_folder(df.sparkSession)
+    table = table.checkpoint(eager=True)
     facts = table.agg(F.count(F.lit(1)).alias("blocks"), F.count_if(~F.col("_nb_dense")).alias("gappy")).first()
     lookup = F.broadcast(table) if facts["blocks"] <= max_broadcast_blocks else table
     joined = keyed.join(lookup, ["_nb_file", "_nb_block"])

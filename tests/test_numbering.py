@@ -65,8 +65,8 @@ def test_numbering_never_moves_rows_to_one_partition(spark, seed):
     df = spark.createDataFrame(_rows(seed), "src_file string, src_line long, v string")
     numbered = sequential_ids(df, "src_line", "src_file", block_rows=16, chunk_blocks=4)
     singles = _single_partition_inputs(numbered)
-    # Only the per-file totals (one row per file) are ever ordered in one task.
-    assert singles and all("_nb_file_rows" in b and " v#" not in b for b in singles)
+    # Rows never pass through one task; the small block table is built apart.
+    assert all(" v#" not in b for b in singles)
 
 
 def test_dense_positions_need_no_shuffle_of_rows(spark):

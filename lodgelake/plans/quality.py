@@ -76,9 +76,10 @@ def nullify_outliers(silver: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def outlier_counts(silver: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per bounded column with a rule: non-NULL values, and those below or above."""
+    """Per bounded column of `silver` with a rule: non-NULL values, and those
+    below or above the bounds."""
     bounds = _bounds(rules)
-    names = [c for c in BOUNDED_COLUMNS if c in bounds]
+    names = [c for c in BOUNDED_COLUMNS if c in bounds and c in silver.columns]
     aggs = []
     for i, name in enumerate(names):
         below, above = _outside(name, *bounds[name])

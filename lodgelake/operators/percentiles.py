@@ -2,19 +2,27 @@
 
 Spark's exact ``percentile`` aggregate keeps a map of every value of a group
 and merges those maps for a group in one task, outside whole-stage codegen.
-Here the work is reorganised around a value histogram instead:
-
-1. ``groupBy(keys, value).count()`` - combined map-side, then shuffled by
-   (keys, value), so even a group holding a third of all rows is spread over
-   every reducer;
-2. a running sum of the counts over each group's distinct values, sorted -
-   one window whose partitions hold distinct values, not rows;
-3. for every fraction p, the values at zero-based ranks floor(p*(n-1)) and
-   ceil(p*(n-1)) are picked out and interpolated.
-
-The same histogram also yields the row count and the mean, so one shuffle
-gives count, mean and any number of percentiles. Interpolation follows the
-usual definition: v[lo] + (v[hi] - v[lo]) * (p*(n-1) - lo).
+Here the work is reorganised so that no task ever holds more than a bounded
+slice of a group, however large the group is:
+
+1. ``groupBy(keys, value).count()`` - a histogram, combined map-side and
+   shuffled by (keys, value), so a group holding a third of all rows is
+   spread over every reducer;
+2. the histogram is range-partitioned by (keys, value): the sampler splits a
+   large group over many partitions, each a contiguous run of its values.
+   Partition ids are frozen with a checkpoint to the shared folder, so every
+   later step sees the same split, also after a lost executor;
+3. per (group, partition): value count and sum - one row per partition a
+   group touches - whose running sums place each partition's run within its
+   group;
+4. running counts within each (partition, group) run give every distinct
+   value its range of zero-based ranks; the values at floor(p*(n-1)) and
+   ceil(p*(n-1)) are picked and interpolated:
+   v[lo] + (v[hi] - v[lo]) * (p*(n-1) - lo).
+
+The same pass yields the row count and the mean, so one scan of the data
+gives count, mean and any number of percentiles. Group keys may be NULL; a
+NULL key is a group of its own.
 """
 
 from __future__ import annotations
@@ -24,6 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelake.session import shared_folder
+
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
     """(keys..., _v, _c): how many rows of each group carry each non-NULL value."""
@@ -41,37 +51,67 @@ def histogram_stats(
     names: Sequence[str],
     count_name: str = "n",
     mean_name: str | None = "mean",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Count, mean and interpolated percentiles per group from a value histogram.
 
     `names[i]` is the output column of `fractions[i]`. Groups without any
-    value do not appear.
+    value do not appear. `partitions` sets how many ranges the histogram is
+    cut into (default: spark.sql.shuffle.partitions).
     """
-    ordered = Window.partitionBy(*keys).orderBy("_v")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = (hist.withColumn("_upto", F.sum("_c").over(running))
-                  .withColumn("_n", F.sum("_c").over(whole)))
-    # Zero-based ranks held by a histogram row: [_upto - _c, _upto).
-    first_rank = F.col("_upto") - F.col("_c")
-    last_rank = F.col("_upto") - F.lit(1)
-
-    aggs = [F.first("_n").alias(count_name)]
-    if mean_name is not None:
-        aggs.append((F.sum(F.col("_v") * F.col("_c")) / F.first("_n")).alias(mean_name))
-    parts = []
+    keys = list(keys)
+    spark = hist.sparkSession
+    shared_folder(spark)
+    parts_n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
+    ranged = (hist.repartitionByRange(parts_n, *order)
+                  .withColumn("_pid", F.spark_partition_id())
+                  .checkpoint(eager=True))
+
+    per_part = ranged.groupBy(*keys, "_pid").agg(
+        F.sum("_c").alias("_pc"), F.sum(F.col("_v") * F.col("_c")).alias("_ps"))
+    across = Window.partitionBy(*keys).orderBy("_pid")
+    per_part = per_part.select(
+        *[F.col(k).alias(f"_g_{k}") for k in keys], "_pid",
+        F.coalesce(F.sum("_pc").over(across.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.sum("_pc").over(across.rowsBetween(Window.unboundedPreceding,
+                                              Window.unboundedFollowing)).alias("_n"),
+        F.sum("_ps").over(across.rowsBetween(Window.unboundedPreceding,
+                                              Window.unboundedFollowing)).alias("_sum"))
+
+    run = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_upto", F.sum("_c").over(run))
+    cond = [local[k].eqNullSafe(per_part[f"_g_{k}"]) for k in keys] + [local["_pid"] == per_part["_pid"]]
+    placed = local.join(per_part, cond, "inner").select(
+        *[local[k] for k in keys], local["_v"], local["_c"], "_n", "_sum",
+        (F.col("_before") + F.col("_upto") - F.col("_c")).alias("_first"),
+        (F.col("_before") + F.col("_upto") - F.lit(1)).alias("_last"))
+
+    picks, keep = [], []
     for i, p in enumerate(fractions):
         pos = F.lit(float(p)) * (F.col("_n") - F.lit(1))
-        lo, hi = F.floor(pos), F.ceil(pos)
-        pick_lo = F.max(F.when((first_rank <= lo) & (lo <= last_rank), F.col("_v")))
-        pick_hi = F.max(F.when((first_rank <= hi) & (hi <= last_rank), F.col("_v")))
-        frac = F.max(pos - lo)
-        aggs += [pick_lo.alias(f"_lo{i}"), pick_hi.alias(f"_hi{i}"), frac.alias(f"_fr{i}")]
-        parts.append(
-            (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}")).alias(names[i]))
-    out = ranked.groupBy(*keys).agg(*aggs)
-    head = [count_name] + ([mean_name] if mean_name is not None else [])
-    return out.select(*keys, *head, *parts)
+        for tag, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            hit = (F.col("_first") <= rank) & (rank <= F.col("_last"))
+            keep.append(hit)
+            picks.append(F.max(F.when(hit, F.col("_v"))).alias(f"_{tag}{i}"))
+        picks.append(F.max(pos - F.floor(pos)).alias(f"_fr{i}"))
+    hit_any = keep[0]
+    for h in keep[1:]:
+        hit_any = hit_any | h
+    # Only the few rows holding a target rank (or one row per group) travel on.
+    first_of_group = F.col("_first") == F.lit(0)
+    chosen = placed.where(hit_any | first_of_group).groupBy(*keys).agg(
+        F.first("_n").alias(count_name), F.first("_sum").alias("_sum"), *picks)
+
+    out = [*keys, count_name]
+    if mean_name is not None:
+        out.append((F.col("_sum") / F.col(count_name)).alias(mean_name))
+    for i, name in enumerate(names):
+        lo, hi, fr = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_fr{i}")
+        out.append((lo + (hi - lo) * fr).alias(name))
+    return chosen.select(*out)
 
 
 def exact_percentiles(
@@ -82,8 +122,9 @@ def exact_percentiles(
     names: Sequence[str],
     count_name: str = "n",
     mean_name: str | None = "mean",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per group of `keys`: row count, mean and exact interpolated percentiles
     of the non-NULL values of `value`."""
     return histogram_stats(value_histogram(df, keys, value), keys, fractions, names,
-                           count_name, mean_name)
+                           count_name, mean_name, partitions)

@@ -49,3 +49,17 @@ def test_integer_values_and_two_keys(spark):
     df = spark.createDataFrame([("a", "x", 0), ("a", "x", 39), ("a", "y", 5)], "k1 string, k2 string, v long")
     got = {(r.k1, r.k2): r.p50 for r in exact_percentiles(df, ["k1", "k2"], "v", [0.5], ["p50"]).collect()}
     assert got == {("a", "x"): 19.5, ("a", "y"): 5.0}
+
+
+def test_one_group_spread_over_many_ranges(spark):
+    # One group holds almost every row and thousands of distinct values.
+    rows = [("hot", float(i % 3001) / 7.0) for i in range(20000)] + [("cold", 1.0), (None, 2.0), (None, 4.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"],
+                                             partitions=16).collect()}
+    hot = [v for g, v in rows if g == "hot"]
+    assert got["hot"].n == 20000
+    assert got["hot"].p50 == pytest.approx(_interpolated(hot, 0.5))
+    assert got["hot"].p90 == pytest.approx(_interpolated(hot, 0.9))
+    assert got["hot"].mean == pytest.approx(sum(hot) / len(hot))
+    assert (got["cold"].p50, got[None].p50, got[None].n) == (1.0, 3.0, 2)

@@ -1,5 +1,6 @@
 """Physical plan checks: pushdown, pruning, no Python in hot paths."""
 
+from lodgelake.operators.percentiles import value_histogram
 from lodgelake.plans import gold
 from lodgelake.plans.silver import silver_listings
 from lodgelake.sources.layers import read_layer, write_keyed_layer, write_layer
@@ -25,7 +26,10 @@ def test_silver_and_gold_stay_in_the_jvm(spark, data_root):
 def test_gold_from_stored_silver_prunes_and_pushes_down(spark, data_root, scratch):
     silver = silver_listings(scan_listings_table(spark, f"{data_root}/sf0.001/listings_raw.parquet"))
     write_layer(silver, f"{scratch}/silver")
-    plan = _plan(gold.gold_price(read_layer(spark, f"{scratch}/silver")))
+    # The scan-facing step of the gold price table: the (group, price) histogram.
+    hist = value_histogram(read_layer(spark, f"{scratch}/silver"), ["neighbourhood", "room_type_simulated"],
+                           "price")
+    plan = _plan(hist)
     scan = plan[plan.index("FileScan parquet"):]
     assert "IsNotNull(price)" in scan
     schema = scan[scan.index("ReadSchema:"):].split("\n")[0]

@@ -31,9 +31,16 @@ def fold_text(text: str | None) -> str | None:
     return _EDGES.sub("", unicodedata.normalize("NFC", text)).lower()
 
 
-@F.pandas_udf(T.StringType())
-def _fold(texts: pd.Series) -> pd.Series:
-    return texts.map(fold_text, na_action="ignore")
+def _fold_udf():
+    """A pandas UDF applying fold_text, self-contained so Python workers need
+    nothing but pandas and the standard library."""
+    edges = _EDGES
+
+    def fold(texts: pd.Series) -> pd.Series:
+        import unicodedata as ud
+        return texts.map(lambda t: edges.sub("", ud.normalize("NFC", t)).lower(), na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())
 
 
 def room_type_normalization(scan: DataFrame) -> DataFrame:
@@ -50,7 +57,7 @@ def neighbourhood_spelling_variants(scan: DataFrame) -> DataFrame:
     """
     texts = (scan.where(F.col("neighbourhood").isNotNull())
                  .groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("records"))
-                 .withColumn("folded", _fold("neighbourhood")))
+                 .withColumn("folded", _fold_udf()("neighbourhood")))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("folded"))
     return (texts.withColumn("spellings", spellings)
                  .where(F.col("spellings") >= 2)

@@ -11,11 +11,10 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgelake.operators.columns import column_presence, select_columns
 from lodgelake.operators.relational import key_order, top_k
-from lodgelake.plans import diagnostics, gold, quality
+from lodgelake.plans import diagnostics, gold, market, quality
 from lodgelake.plans.refresh import (
     Lake,
     quality_gated_refresh as gated_refresh,
@@ -288,6 +287,16 @@ def gold_price_without_outliers(spark: SparkSession, tables_dir: str) -> DataFra
     return gold.gold_price(cleaned)
 
 
+def host_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per neighbourhood: listings, hosts and the share held by the largest host."""
+    return market.host_concentration(_scan(spark, tables_dir))
+
+
+def scrape_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: records, latest scrape day and the share scraped late."""
+    return market.scrape_freshness(_scan(spark, tables_dir))
+
+
 def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cost-benefit ranking computed without storing anything."""
     return gold.gold_cost_benefit(_silver(spark, tables_dir)).orderBy(*gold.cost_benefit_order())
@@ -305,4 +314,5 @@ JOBS = (
     imputed_share_by_group, unparseable_values_report, neighbourhood_spelling_variants,
     repeated_source_ids, exact_duplicate_records, null_profile, raw_null_profile, quality_gate,
     quality_gated_refresh, nullify_outliers, outlier_counts, gold_price_without_outliers,
+    host_concentration, scrape_freshness,
 )

@@ -272,3 +272,18 @@ GOLD_SCHEMAS_SQL = "SELECT * FROM (VALUES " + ", ".join(
 REQUIRED_COLUMNS_CHECK_SQL = """SELECT column_name, column_name IN (
     SELECT name FROM pragma_table_info('listings_raw')) AS present
 FROM (VALUES """ + ", ".join(f"({_q(c)})" for c in REQUIRED_COLUMNS) + ") AS r(column_name)"
+
+HOST_CONCENTRATION_SQL = f"""{_WITH_SCAN},
+per_host AS (SELECT neighbourhood, host_id, count(*) AS n FROM scan GROUP BY neighbourhood, host_id)
+SELECT neighbourhood, CAST(sum(n) AS BIGINT) AS listings, CAST(count(host_id) AS BIGINT) AS hosts,
+       CAST(max(n) FILTER (WHERE host_id IS NOT NULL) AS BIGINT) AS top_host_listings,
+       max(n) FILTER (WHERE host_id IS NOT NULL) / sum(n) AS top_host_share
+FROM per_host GROUP BY neighbourhood"""
+
+SCRAPE_FRESHNESS_SQL = f"""{_WITH_SCAN},
+days AS (SELECT src_file, {_date("last_scraped")} AS day FROM scan),
+latest AS (SELECT src_file, max(day) AS latest_scrape FROM days GROUP BY src_file)
+SELECT d.src_file, CAST(count(*) AS BIGINT) AS records, l.latest_scrape,
+       CAST(count(*) FILTER (WHERE d.day < l.latest_scrape - INTERVAL 3 DAY) AS BIGINT) AS late_records,
+       count(*) FILTER (WHERE d.day < l.latest_scrape - INTERVAL 3 DAY) / count(*) AS late_share
+FROM days d JOIN latest l ON d.src_file = l.src_file GROUP BY d.src_file, l.latest_scrape"""

@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodgelake.operators.numbering import sequential_ids
 

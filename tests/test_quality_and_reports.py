@@ -143,3 +143,17 @@ def test_gold_laws(spark, data_root):
     joined = counts.join(price, ["neighbourhood", "room_type_simulated"]).where(
         counts.listings_count < price.listings_count)
     assert joined.count() == 0
+
+
+def test_gold_with_wrong_schema_fails_before_writing(spark, scratch):
+    from lodgelake.plans.refresh import Lake, write_gold
+    from lodgelake.sources.layers import layer_exists
+    lake = Lake(f"{scratch}/lake")
+    wrong = spark.createDataFrame([("A", 3)], "neighbourhood string, listings_count int")
+    with pytest.raises(KeyError):
+        write_gold(wrong, lake, "gold_reviews_by_neighbourhood")
+    typed = spark.createDataFrame([("A", 3, 1.0, 2.0)], "neighbourhood string, listings_count int, "
+                                  "avg_number_of_reviews double, avg_reviews_per_month double")
+    with pytest.raises(TypeError, match="listings_count"):
+        write_gold(typed, lake, "gold_reviews_by_neighbourhood")
+    assert not layer_exists(spark, lake.gold("gold_reviews_by_neighbourhood"))

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelake.session import shared_folder
+
+# Small sides up to this many rows are broadcast by bounded_broadcast_join.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
 
 def null_safe_inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner equi-join on `keys` where NULL matches NULL; each key appears once.
@@ -34,3 +39,17 @@ def key_order(keys: Sequence[str]) -> list[Column]:
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """First k rows in `order`; planned as a per-task top-k and a k-row merge."""
     return df.orderBy(*order).limit(k)
+
+
+def bounded_broadcast_join(large: DataFrame, small: DataFrame, on, how: str = "inner",
+                           max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join `small` into `large`, broadcasting it only when it is proven small.
+
+    `small` is materialised once in the session's shared checkpoint folder and
+    counted; at most `max_rows` rows are broadcast, so `large` is joined where
+    it is read. A bigger side is joined with an ordinary (shuffle) join.
+    """
+    shared_folder(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    side = F.broadcast(small) if small.count() <= max_rows else small
+    return large.join(side, on, how)

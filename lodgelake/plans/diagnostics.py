@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 
 from lodgelake.functions.parsing import WHITE_SPACE
 from lodgelake.functions.room_types import clean_room_type
+from lodgelake.operators.numbering import sequential_ids
 from lodgelake.operators.profiling import parse_failures
+from lodgelake.operators.relational import bounded_broadcast_join
 from lodgelake.plans.schema import GROUP_KEYS, LISTING_COLUMNS, PARSED_COLUMNS
 from lodgelake.plans.silver import parsed_column
 
@@ -64,33 +66,43 @@ def neighbourhood_spelling_variants(scan: DataFrame) -> DataFrame:
                  .select("neighbourhood", "folded", "records", "spellings"))
 
 
-def _first_position():
-    return F.min(F.struct("src_file", "src_line"))
+def _with_position(scan: DataFrame) -> DataFrame:
+    """The scan with `_pos`, each record's rank in file order (map-only)."""
+    return sequential_ids(scan, line="src_line", file="src_file", id_col="_pos")
+
+
+def _position_of(ranked: DataFrame, found: DataFrame) -> DataFrame:
+    """Turn `_first` ranks in `found` back into (first_file, first_line)."""
+    positions = ranked.select(F.col("_pos").alias("_first"), F.col("src_file").alias("first_file"),
+                              F.col("src_line").alias("first_line"))
+    return bounded_broadcast_join(positions, found, "_first")
 
 
 def repeated_source_ids(scan: DataFrame) -> DataFrame:
     """Source ids found in two or more records, with how many distinct versions.
 
     Records are first combined per exact content (NULL equal to NULL), then per
-    id, so a set of copies is collapsed map-side before any shuffle by id.
+    id, so a set of copies is collapsed map-side before any shuffle by id. The
+    first record is the smallest file-order rank, a number, so both levels are
+    hash aggregations; only the reported ids are joined back to positions.
     """
-    versions = scan.groupBy(*LISTING_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_n"), _first_position().alias("_first"))
+    ranked = _with_position(scan)
+    versions = ranked.groupBy(*LISTING_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     per_id = versions.groupBy("id").agg(
         F.sum("_n").alias("records"), F.count(F.lit(1)).alias("versions"),
         F.min("_first").alias("_first"))
-    return per_id.where(F.col("records") >= 2).select(
-        "id", "records", "versions",
-        F.col("_first.src_file").alias("first_file"), F.col("_first.src_line").alias("first_line"))
+    found = per_id.where(F.col("records") >= 2)
+    return _position_of(ranked, found).select("id", "records", "versions", "first_file", "first_line")
 
 
 def exact_duplicate_records(scan: DataFrame) -> DataFrame:
     """Sets of records equal in every listing column, with their first position."""
-    sets = scan.groupBy(*LISTING_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"), _first_position().alias("_first"))
-    return sets.where(F.col("copies") >= 2).select(
-        F.col("_first.src_file").alias("first_file"), F.col("_first.src_line").alias("first_line"),
-        "id", "copies")
+    ranked = _with_position(scan)
+    sets = ranked.groupBy(*LISTING_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("_pos").alias("_first"))
+    found = sets.where(F.col("copies") >= 2).select("_first", "id", "copies")
+    return _position_of(ranked, found).select("first_file", "first_line", "id", "copies")
 
 
 def unparseable_values_report(scan: DataFrame) -> DataFrame:

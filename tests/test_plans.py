@@ -50,3 +50,18 @@ def test_silver_numbering_reads_only_positions_twice(spark, data_root):
     plan = _plan(silver)
     assert "Window" not in plan
     assert plan.count("FileScan parquet") == 1
+
+
+def test_bounded_broadcast_join_falls_back_above_the_bound(spark):
+    from lodgelake.operators.relational import bounded_broadcast_join
+    large = spark.range(0, 2000).withColumnRenamed("id", "k")
+    small = spark.range(0, 2000, 7).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        broadcast = bounded_broadcast_join(large, small, "k", max_rows=1000)
+        shuffled = bounded_broadcast_join(large, small, "k", max_rows=10)
+        assert "BroadcastHashJoin" in _plan(broadcast)
+        assert "BroadcastHashJoin" not in _plan(shuffled)
+        assert sorted(r.k for r in broadcast.collect()) == sorted(r.k for r in shuffled.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -73,8 +73,13 @@ def _with_score(df: DataFrame) -> DataFrame:
     return _shape(scored, GOLD_COST_BENEFIT).orderBy(*cost_benefit_order())
 
 
-def gold_cost_benefit(silver: DataFrame) -> DataFrame:
-    """The cost-benefit ranking straight from silver, in one histogram pass."""
+def listing_measures(silver: DataFrame) -> DataFrame:
+    """Per group, in one histogram pass: price count, mean, p50 and p90 and
+    availability count, mean and p50 (NULL where the group has no value).
+
+    Price and availability are stacked into one (group, measure, value)
+    histogram, so both come from a single scan and a single shuffle.
+    """
     stacked = silver.select(*K, F.explode(F.array(
         F.struct(F.lit("price").alias("_m"), F.col("price").cast("double").alias("_x")),
         F.struct(F.lit("availability").alias("_m"),
@@ -86,14 +91,37 @@ def gold_cost_benefit(silver: DataFrame) -> DataFrame:
     def pick(measure: str, col: str):
         return F.max(F.when(F.col("_m") == measure, F.col(col)))
 
-    wide = stats.groupBy(*K).agg(
+    return stats.groupBy(*K).agg(
         pick("price", "n").alias("listings_count"),
         pick("price", "mean").alias("avg_price"),
         pick("price", "_p50").alias("p50_price"),
         pick("price", "_p90").alias("p90_price"),
-        pick("availability", "_p50").alias("p50_availability_365"),
-        pick("availability", "n").alias("_avail_n"))
-    both = wide.where(F.col("listings_count").isNotNull() & F.col("_avail_n").isNotNull())
+        pick("availability", "n").alias("availability_count"),
+        pick("availability", "mean").alias("avg_availability_365"),
+        pick("availability", "_p50").alias("p50_availability_365"))
+
+
+def price_from_measures(measures: DataFrame) -> DataFrame:
+    """The gold price table: groups with at least one priced row."""
+    return _shape(measures.where(F.col("listings_count").isNotNull()), GOLD_PRICE)
+
+
+def availability_from_measures(measures: DataFrame) -> DataFrame:
+    """The gold availability table: groups with at least one availability."""
+    out = measures.where(F.col("availability_count").isNotNull()).withColumn(
+        "listings_count", F.col("availability_count"))
+    return _shape(out, GOLD_AVAILABILITY)
+
+
+def gold_cost_benefit(silver: DataFrame) -> DataFrame:
+    """The cost-benefit ranking straight from silver, in one histogram pass.
+
+    A group qualifies when it has a priced and an available row, which equals
+    the inner join of the price and availability tables with NULL matching
+    NULL, without the join.
+    """
+    both = listing_measures(silver).where(
+        F.col("listings_count").isNotNull() & F.col("availability_count").isNotNull())
     return _with_score(both)
 
 
@@ -127,10 +155,3 @@ def gold_cost_benefit_approx(silver: DataFrame, accuracy: int = SKETCH_ACCURACY)
     """The ranking joined from the two sketch-percentile tables."""
     return gold_cost_benefit_from_tables(gold_price_approx(silver, accuracy),
                                          gold_availability_approx(silver, accuracy))
-
-
-GOLD_BUILDERS = {
-    GOLD_PRICE: gold_price,
-    GOLD_AVAILABILITY: gold_availability,
-    GOLD_REVIEWS: gold_reviews,
-}

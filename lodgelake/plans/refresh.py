@@ -16,16 +16,24 @@ from pyspark.sql import types as T
 
 from lodgelake.functions.room_types import DEFAULT_SEED
 from lodgelake.operators.columns import conform
-from lodgelake.plans.gold import GOLD_BUILDERS, gold_cost_benefit_from_tables
+from lodgelake.plans.gold import (
+    availability_from_measures,
+    gold_cost_benefit_from_tables,
+    gold_reviews,
+    listing_measures,
+    price_from_measures,
+)
 from lodgelake.plans.quality import gate_verdict, quality_gate, silver_null_profile
 from lodgelake.plans.schema import (
     GOLD_AVAILABILITY,
     GOLD_COST_BENEFIT,
     GOLD_PRICE,
+    GOLD_REVIEWS,
     GOLD_SCHEMAS,
     GOLD_TABLES,
 )
 from lodgelake.plans.silver import silver_listings
+from lodgelake.session import shared_folder
 from lodgelake.sources.jdbc import publish_tables
 from lodgelake.sources.layers import read_layer, write_layer
 from lodgelake.sources.raw import scan_listings_table
@@ -71,15 +79,24 @@ def build_silver(spark: SparkSession, lake: Lake, seed: int = DEFAULT_SEED) -> i
 
 
 def build_gold(spark: SparkSession, lake: Lake) -> list[tuple[str, int]]:
-    """The four gold tables from stored silver; the ranking from the stored
-    price and availability tables."""
+    """The four gold tables from stored silver.
+
+    Price and availability come from one per-group measures table (one
+    histogram pass over silver, checkpointed: it has one row per group); the
+    ranking joins the stored price and availability tables.
+    """
     silver = read_layer(spark, lake.silver)
-    out = [(name, write_gold(build(silver), lake, name)) for name, build in GOLD_BUILDERS.items()]
+    shared_folder(spark)
+    measures = listing_measures(silver).checkpoint(eager=True)
+    out = [
+        (GOLD_PRICE, write_gold(price_from_measures(measures), lake, GOLD_PRICE)),
+        (GOLD_AVAILABILITY, write_gold(availability_from_measures(measures), lake, GOLD_AVAILABILITY)),
+        (GOLD_REVIEWS, write_gold(gold_reviews(silver), lake, GOLD_REVIEWS)),
+    ]
     ranking = gold_cost_benefit_from_tables(read_layer(spark, lake.gold(GOLD_PRICE)),
                                             read_layer(spark, lake.gold(GOLD_AVAILABILITY)))
     out.append((GOLD_COST_BENEFIT, write_gold(ranking, lake, GOLD_COST_BENEFIT)))
-    order = {name: i for i, name in enumerate(GOLD_TABLES)}
-    return sorted(out, key=lambda kv: order[kv[0]])
+    return out
 
 
 def refresh(

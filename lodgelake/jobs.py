@@ -175,7 +175,7 @@ def required_columns_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_contract_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eleven required columns, in contract order."""
+    """The eleven required columns, in the order silver uses them."""
     return select_columns(_scan(spark, tables_dir), REQUIRED_COLUMNS)
 
 

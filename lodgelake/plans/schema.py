@@ -14,7 +14,7 @@ LISTING_COLUMNS = (
 # Where each record came from: the export file and its 1-based record position.
 POSITION_COLUMNS = ("src_file", "src_line")
 
-# The eleven raw columns that silver needs, in contract order.
+# The eleven raw columns that silver needs, in the order silver uses.
 REQUIRED_COLUMNS = (
     "id", "neighbourhood", "latitude", "longitude", "room_type", "price",
     "minimum_nights", "number_of_reviews", "last_review", "reviews_per_month",

@@ -38,7 +38,7 @@ def test_matches_sorted_interpolation(spark, seed):
             assert getattr(row, name) == pytest.approx(_interpolated(values, p)), (g, name)
 
 
-def test_reference_example(spark):
+def test_worked_example(spark):
     df = spark.createDataFrame([("x", v) for v in (400.0, 100.0, 300.0, 200.0)], "g string, v double")
     r = exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"]).first()
     assert (r.n, r.mean, r.p50) == (4, 250.0, 250.0)

@@ -74,14 +74,25 @@ def safe_long(c: Column | str) -> Column:
     """
     t = strip_edges(c)
     as_double = F.when(t.rlike(NUMBER), t.try_cast("double"))
-    whole = F.when(as_double == F.floor(as_double), as_double.try_cast("bigint"))
-    return F.coalesce(F.when(t.rlike(INTEGER), t.try_cast("bigint")), whole)
+    return F.coalesce(F.when(t.rlike(INTEGER), t.try_cast("bigint")), whole_to_long(as_double))
+
+
+def whole_to_long(d: Column) -> Column:
+    """A whole double inside the 64-bit range as BIGINT, else NULL.
+
+    The range check is explicit because a double cast to BIGINT saturates:
+    2^63 would otherwise become the largest BIGINT.
+    """
+    in_range = (d >= F.lit(-(2.0 ** 63))) & (d < F.lit(2.0 ** 63))
+    return F.when((d == F.floor(d)) & in_range, d.try_cast("bigint"))
 
 
 def safe_date(c: Column | str) -> Column:
     """Text to DATE for ISO dates naming a real calendar day; time of day dropped.
 
-    '2025-02-30', '26/09/2025', a bare year or trailing words become NULL.
+    '2025-02-30', '26/09/2025', a bare year, year 0000 (the calendar has no
+    year zero) or trailing words become NULL.
     """
     t = strip_edges(c)
-    return F.when(t.rlike(DATE), F.regexp_extract(t, DATE_PART, 1).try_cast("date"))
+    return F.when(t.rlike(DATE) & ~t.startswith("0000"),
+                  F.regexp_extract(t, DATE_PART, 1).try_cast("date"))

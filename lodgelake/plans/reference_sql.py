@@ -51,7 +51,7 @@ def _long(c: str) -> str:
 
 def _date(c: str) -> str:
     t = _strip(c)
-    return (f"CASE WHEN regexp_full_match({t}, {_q(DATE)}) THEN "
+    return (f"CASE WHEN regexp_full_match({t}, {_q(DATE)}) AND NOT starts_with({t}, '0000') THEN "
             f"try_cast(regexp_extract({t}, '^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})', 1) AS DATE) END")
 
 

@@ -22,6 +22,7 @@ from lodgelake.functions.parsing import (
     safe_double,
     safe_long,
     strip_edges,
+    whole_to_long,
 )
 from lodgelake.functions.room_types import (
     DEFAULT_SEED,
@@ -68,7 +69,8 @@ def parse_listing_fields(df: DataFrame, keep: Sequence) -> DataFrame:
     for c in PARSED_COLUMNS:
         t = F.col(c)
         if c in DATE_COLUMNS:
-            staged.append(F.when(t.rlike(DATE), F.regexp_extract(t, DATE_PART, 1).try_cast("date")).alias(c))
+            staged.append(F.when(t.rlike(DATE) & ~t.startswith("0000"),
+                                 F.regexp_extract(t, DATE_PART, 1).try_cast("date")).alias(c))
             continue
         staged.append(F.when(t.rlike(NUMBER), t.try_cast("double")).alias(f"_d_{c}"))
         if c in LONG_COLUMNS:
@@ -81,9 +83,7 @@ def parse_listing_fields(df: DataFrame, keep: Sequence) -> DataFrame:
         elif c in DOUBLE_COLUMNS:
             final.append(F.col(f"_d_{c}").alias(c))
         else:
-            d = F.col(f"_d_{c}")
-            whole = F.when(d == F.floor(d), d.try_cast("bigint"))
-            final.append(F.coalesce(F.col(f"_i_{c}"), whole).alias(c))
+            final.append(F.coalesce(F.col(f"_i_{c}"), whole_to_long(F.col(f"_d_{c}"))).alias(c))
     return candidates.select(*final)
 
 

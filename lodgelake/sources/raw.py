@@ -13,6 +13,7 @@ Either way every listing field stays text and the null tokens become NULL.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 from urllib.parse import urlparse
@@ -26,6 +27,7 @@ from lodgelake.functions.parsing import null_tokens_to_null
 from lodgelake.plans.schema import POSITION_COLUMNS
 
 CORRUPT_COLUMN = "_corrupt_record"
+log = logging.getLogger(__name__)
 
 
 class SourceUnavailableError(FileNotFoundError):
@@ -150,5 +152,6 @@ def scan_with_fallback(spark: SparkSession, primary: str, fallback: str, scan=sc
     """
     try:
         return scan(spark, primary), primary
-    except SourceUnavailableError:
+    except SourceUnavailableError as missing:
+        log.warning("primary export unavailable (%s); reading the sample extract %s", missing, fallback)
         return scan(spark, fallback), fallback

@@ -32,6 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelake.functions.aggregates import EXACT_DECIMAL
 from lodgelake.session import shared_folder
 
 
@@ -68,17 +69,24 @@ def histogram_stats(
                   .withColumn("_pid", F.spark_partition_id())
                   .checkpoint(eager=True))
 
+    # Per-partition value sums, exact where values fit the decimal type, so
+    # the mean does not depend on how the histogram was split.
+    exact = F.col("_v").try_cast(EXACT_DECIMAL)
     per_part = ranged.groupBy(*keys, "_pid").agg(
-        F.sum("_c").alias("_pc"), F.sum(F.col("_v") * F.col("_c")).alias("_ps"))
+        F.sum("_c").alias("_pc"),
+        F.sum(exact * F.col("_c").cast("decimal(14,0)")).alias("_pe"),
+        F.count_if(exact.isNull()).alias("_pbad"),
+        F.sum(F.col("_v") * F.col("_c")).alias("_pd"))
     across = Window.partitionBy(*keys).orderBy("_pid")
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group_sum = F.when(F.sum("_pbad").over(whole) == 0, F.sum("_pe").over(whole).cast("double")) \
+                 .otherwise(F.sum("_pd").over(whole))
     per_part = per_part.select(
         *[F.col(k).alias(f"_g_{k}") for k in keys], "_pid",
         F.coalesce(F.sum("_pc").over(across.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_before"),
-        F.sum("_pc").over(across.rowsBetween(Window.unboundedPreceding,
-                                              Window.unboundedFollowing)).alias("_n"),
-        F.sum("_ps").over(across.rowsBetween(Window.unboundedPreceding,
-                                              Window.unboundedFollowing)).alias("_sum"))
+        F.sum("_pc").over(whole).alias("_n"),
+        group_sum.alias("_sum"))
 
     run = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelake.functions.aggregates import order_free_mean
 from lodgelake.functions.room_types import smoothed_ratio
 from lodgelake.operators.percentiles import exact_percentiles, histogram_stats
 from lodgelake.operators.relational import null_safe_inner_join, score_order
@@ -53,7 +54,7 @@ def gold_reviews(silver: DataFrame) -> DataFrame:
     out = silver.groupBy("neighbourhood").agg(
         F.count(F.lit(1)).alias("listings_count"),
         F.avg(F.col("number_of_reviews").cast("double")).alias("avg_number_of_reviews"),
-        F.avg("reviews_per_month").alias("avg_reviews_per_month"))
+        order_free_mean(F.col("reviews_per_month")).alias("avg_reviews_per_month"))
     return _shape(out, GOLD_REVIEWS)
 
 
@@ -136,7 +137,7 @@ def gold_price_approx(silver: DataFrame, accuracy: int = SKETCH_ACCURACY) -> Dat
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     out = (silver.where(F.col("price").isNotNull()).groupBy(*K)
                  .agg(F.count(F.lit(1)).alias("listings_count"),
-                      F.avg("price").alias("avg_price"), q.alias("_q"))
+                      order_free_mean(F.col("price")).alias("avg_price"), q.alias("_q"))
                  .withColumn("p50_price", F.col("_q")[0]).withColumn("p90_price", F.col("_q")[1]))
     return _shape(out, GOLD_PRICE)
 
@@ -146,7 +147,7 @@ def gold_availability_approx(silver: DataFrame, accuracy: int = SKETCH_ACCURACY)
     a = F.col("availability_365").cast("double")
     out = (silver.where(a.isNotNull()).groupBy(*K)
                  .agg(F.count(F.lit(1)).alias("listings_count"),
-                      F.avg(a).alias("avg_availability_365"),
+                      order_free_mean(a).alias("avg_availability_365"),
                       F.percentile_approx(a, 0.5, accuracy).alias("p50_availability_365")))
     return _shape(out, GOLD_AVAILABILITY)
 

@@ -63,3 +63,17 @@ def test_one_group_spread_over_many_ranges(spark):
     assert got["hot"].p90 == pytest.approx(_interpolated(hot, 0.9))
     assert got["hot"].mean == pytest.approx(sum(hot) / len(hot))
     assert (got["cold"].p50, got[None].p50, got[None].n) == (1.0, 3.0, 2)
+
+
+def test_means_do_not_depend_on_row_order(spark):
+    from lodgelake.functions.aggregates import order_free_mean
+    from pyspark.sql import functions as F
+    # Decimal texts whose double sum changes with the order of addition.
+    values = [0.1, 0.2, 0.3, 1e15 / 7, 0.7, 1.15, 2.05] * 300
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
+    means = set()
+    for parts in (1, 3, 7, 16):
+        shuffled = df.repartition(parts, F.rand(parts))
+        means.add(shuffled.groupBy("g").agg(order_free_mean(F.col("v")).alias("m")).first().m)
+        means.add(exact_percentiles(shuffled, ["g"], "v", [0.5], ["p50"], partitions=parts).first().mean)
+    assert len(means) == 1

@@ -208,14 +208,17 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Gold variants -------------------------------------------------------------
 
 def gold_price_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price statistics with sketch percentiles (observed prices, rank error at most n/10000)."""
     return gold.gold_price_approx(_silver(spark, tables_dir))
 
 
 def gold_availability_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Availability statistics with a sketch median (an observed value)."""
     return gold.gold_availability_approx(_silver(spark, tables_dir))
 
 
 def gold_cost_benefit_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cost-benefit ranking joined from the two sketch-percentile tables."""
     return gold.gold_cost_benefit_approx(_silver(spark, tables_dir))
 
 
@@ -231,58 +234,71 @@ def ordered_gold_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listings_by_neighbourhood_roomtype(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All silver listings counted per neighbourhood and room type."""
     return gold.listings_by_group(_silver(spark, tables_dir))
 
 
 def imputed_share_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group: listings, how many carry a drawn room type, and the share."""
     return diagnostics.imputed_share_by_group(imputed_listings(_scan(spark, tables_dir)))
 
 
 # Diagnostics and quality ---------------------------------------------------
 
 def unparseable_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed column: values present in the export and values that did not parse."""
     return diagnostics.unparseable_values_report(_scan(spark, tables_dir))
 
 
 def neighbourhood_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbourhood texts that differ only by case, outer spaces or Unicode form."""
     return diagnostics.neighbourhood_spelling_variants(_scan(spark, tables_dir))
 
 
 def repeated_source_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source ids used by several records, with distinct versions and first position."""
     return diagnostics.repeated_source_ids(_scan(spark, tables_dir))
 
 
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of records identical in every listing column, with first position."""
     return diagnostics.exact_duplicate_records(_scan(spark, tables_dir))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs per silver column."""
     return quality.silver_null_profile(_silver(spark, tables_dir))
 
 
 def raw_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs per raw column after null tokens are recognised."""
     return quality.raw_null_profile(_scan(spark, tables_dir))
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule: the silver column's NULL rate against its limit."""
     profile = quality.silver_null_profile(_silver(spark, tables_dir))
     return quality.quality_gate(profile, _rules(spark, tables_dir))
 
 
 def quality_gated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh gold only when silver passes the quality gate; report the verdict."""
     return gated_refresh(spark, _raw_path(tables_dir), _rules(spark, tables_dir),
                          _lake(spark, "gated"))
 
 
 def nullify_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver with values outside the configured bounds set to NULL."""
     return quality.nullify_outliers(_silver(spark, tables_dir), _rules(spark, tables_dir))
 
 
 def outlier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bounded column: values checked, below and above the bounds."""
     return quality.outlier_counts(_silver(spark, tables_dir), _rules(spark, tables_dir))
 
 
 def gold_price_without_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price statistics after implausible prices are set to NULL."""
     cleaned = quality.nullify_outliers(_silver(spark, tables_dir), _rules(spark, tables_dir))
     return gold.gold_price(cleaned)
 

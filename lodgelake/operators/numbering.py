@@ -6,10 +6,11 @@ line positions of one file, and blocks into chunks of ``chunk_blocks``:
 
 1. per (file, block): row count, first and last line - a map-side combined
    aggregate over the two position columns, with one row per block;
-2. the number of rows before each block, from three small running sums: over
-   the blocks of a chunk, the chunks of a file and the files. Each window
-   holds at most ``chunk_blocks`` blocks, one file's chunks, or one row per
-   file, so a file holding a third of all rows never crowds one task;
+2. the number of rows before each block: a table of at most
+   ``max_broadcast_blocks`` blocks is ordered in one running sum (it is no
+   bigger than what is broadcast); a larger one uses three bounded running
+   sums, over the blocks of a chunk, the chunks of a file and the files, so
+   a file holding a third of all rows never crowds one task;
 3. the block table is joined to the rows: broadcast when its measured block
    count is at most ``max_broadcast_blocks`` (about 80 bytes a block), a
    sort-merge join on (file, block) otherwise. A position identifies
@@ -82,16 +83,21 @@ def sequential_ids(
         "_nb_block", F.floor(F.col(line) / F.lit(block_rows)).cast("bigint"))
     blocks = keyed.groupBy("_nb_file", "_nb_block").agg(
         F.count(F.lit(1)).alias("_nb_rows"), F.min(line).alias("_nb_first"), F.max(line).alias("_nb_last"))
-    table = block_offsets(blocks, chunk_blocks).select(
-        "_nb_file", "_nb_block", "_nb_offset", "_nb_first",
-        (F.col("_nb_rows") == F.col("_nb_last") - F.col("_nb_first") + F.lit(1)).alias("_nb_dense"))
-
-    # Materialise the small table once, in the session's shared checkpoint
-    # folder: it is sized here and then read by the join without recomputing.
+    # Materialise the block table once, in the session's shared checkpoint
+    # folder: it is sized here and then read without recomputing the scan.
     shared_folder(df.sparkSession)
-    table = table.checkpoint(eager=True)
-    facts = table.agg(F.count(F.lit(1)).alias("blocks"), F.count_if(~F.col("_nb_dense")).alias("gappy")).first()
-    lookup = F.broadcast(table) if facts["blocks"] <= max_broadcast_blocks else table
+    blocks = blocks.withColumn(
+        "_nb_dense", F.col("_nb_rows") == F.col("_nb_last") - F.col("_nb_first") + F.lit(1)
+    ).checkpoint(eager=True)
+    facts = blocks.agg(F.count(F.lit(1)).alias("blocks"), F.count_if(~F.col("_nb_dense")).alias("gappy")).first()
+    if facts["blocks"] <= max_broadcast_blocks:
+        # Small enough to broadcast, so equally small to order in one task.
+        ordered = Window.orderBy("_nb_file", "_nb_block").rowsBetween(Window.unboundedPreceding, -1)
+        table = blocks.withColumn("_nb_offset", F.coalesce(F.sum("_nb_rows").over(ordered), F.lit(0)))
+        lookup = F.broadcast(table.select("_nb_file", "_nb_block", "_nb_offset", "_nb_first", "_nb_dense"))
+    else:
+        lookup = block_offsets(blocks, chunk_blocks).select(
+            "_nb_file", "_nb_block", "_nb_offset", "_nb_first", "_nb_dense")
     joined = keyed.join(lookup, ["_nb_file", "_nb_block"])
     internal = ["_nb_file", "_nb_block", "_nb_offset", "_nb_first", "_nb_dense"]
 

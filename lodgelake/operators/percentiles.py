@@ -8,10 +8,12 @@ slice of a group, however large the group is:
 1. ``groupBy(keys, value).count()`` - a histogram, combined map-side and
    shuffled by (keys, value), so a group holding a third of all rows is
    spread over every reducer;
-2. the histogram is range-partitioned by (keys, value): the sampler splits a
-   large group over many partitions, each a contiguous run of its values.
-   Partition ids are frozen with a checkpoint to the shared folder, so every
-   later step sees the same split, also after a lost executor;
+2. the histogram is checkpointed to the shared folder and counted. Up to a
+   bound it is ranked per group directly; beyond it, it is range-partitioned
+   by (keys, value): the sampler splits a large group over many partitions,
+   each a contiguous run of its values, and partition ids are frozen with a
+   checkpoint, so every later step sees the same split, also after a lost
+   executor;
 3. per (group, partition): value count and sum - one row per partition a
    group touches - whose running sums place each partition's run within its
    group;
@@ -35,6 +37,9 @@ from pyspark.sql import functions as F
 from lodgelake.functions.aggregates import EXACT_DECIMAL
 from lodgelake.session import shared_folder
 
+# Histograms up to this many (group, value) rows are ranked per group directly.
+DEFAULT_MAX_SMALL_ROWS = 1_000_000
+
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
     """(keys..., _v, _c): how many rows of each group carry each non-NULL value."""
@@ -53,21 +58,27 @@ def histogram_stats(
     count_name: str = "n",
     mean_name: str | None = "mean",
     partitions: int | None = None,
+    max_small_rows: int = DEFAULT_MAX_SMALL_ROWS,
 ) -> DataFrame:
     """Count, mean and interpolated percentiles per group from a value histogram.
 
     `names[i]` is the output column of `fractions[i]`. Groups without any
-    value do not appear. `partitions` sets how many ranges the histogram is
-    cut into (default: spark.sql.shuffle.partitions).
+    value do not appear. A histogram of at most `max_small_rows` rows is
+    ranked per group directly (no task can hold more than that); a larger one
+    is cut into `partitions` ranges (default: spark.sql.shuffle.partitions).
     """
     keys = list(keys)
     spark = hist.sparkSession
     shared_folder(spark)
-    parts_n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
-    ranged = (hist.repartitionByRange(parts_n, *order)
-                  .withColumn("_pid", F.spark_partition_id())
-                  .checkpoint(eager=True))
+    hist = hist.checkpoint(eager=True)
+    if hist.count() <= max_small_rows:
+        ranged = hist.withColumn("_pid", F.lit(0))
+    else:
+        parts_n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
+        ranged = (hist.repartitionByRange(parts_n, *order)
+                      .withColumn("_pid", F.spark_partition_id())
+                      .checkpoint(eager=True))
 
     # Per-partition value sums, exact where values fit the decimal type, so
     # the mean does not depend on how the histogram was split.
@@ -131,8 +142,9 @@ def exact_percentiles(
     count_name: str = "n",
     mean_name: str | None = "mean",
     partitions: int | None = None,
+    max_small_rows: int = DEFAULT_MAX_SMALL_ROWS,
 ) -> DataFrame:
     """Per group of `keys`: row count, mean and exact interpolated percentiles
     of the non-NULL values of `value`."""
     return histogram_stats(value_histogram(df, keys, value), keys, fractions, names,
-                           count_name, mean_name, partitions)
+                           count_name, mean_name, partitions, max_small_rows)

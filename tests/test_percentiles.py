@@ -13,8 +13,8 @@ def _interpolated(values, p):
     return v[lo] + (v[hi] - v[lo]) * (pos - lo)
 
 
-@pytest.mark.parametrize("seed", [0, 1, 2])
-def test_matches_sorted_interpolation(spark, seed):
+@pytest.mark.parametrize("seed,small", [(0, 10**6), (1, 0), (2, 10**6), (3, 0)])
+def test_matches_sorted_interpolation(spark, seed, small):
     rnd = random.Random(seed)
     rows = []
     for g in ["a", "b", None, "solo"]:
@@ -25,7 +25,8 @@ def test_matches_sorted_interpolation(spark, seed):
             rows.append((g, value))
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     got = {r.g: r for r in exact_percentiles(df, ["g"], "v", [0.5, 0.9, 0.0, 1.0],
-                                             ["p50", "p90", "p0", "p100"]).collect()}
+                                             ["p50", "p90", "p0", "p100"],
+                                             max_small_rows=small).collect()}
     for g in {r[0] for r in rows}:
         values = [v for k, v in rows if k == g and v is not None]
         if not values:
@@ -56,7 +57,7 @@ def test_one_group_spread_over_many_ranges(spark):
     rows = [("hot", float(i % 3001) / 7.0) for i in range(20000)] + [("cold", 1.0), (None, 2.0), (None, 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r for r in exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"],
-                                             partitions=16).collect()}
+                                             partitions=16, max_small_rows=0).collect()}
     hot = [v for g, v in rows if g == "hot"]
     assert got["hot"].n == 20000
     assert got["hot"].p50 == pytest.approx(_interpolated(hot, 0.5))
@@ -75,5 +76,6 @@ def test_means_do_not_depend_on_row_order(spark):
     for parts in (1, 3, 7, 16):
         shuffled = df.repartition(parts, F.rand(parts))
         means.add(shuffled.groupBy("g").agg(order_free_mean(F.col("v")).alias("m")).first().m)
-        means.add(exact_percentiles(shuffled, ["g"], "v", [0.5], ["p50"], partitions=parts).first().mean)
+        means.add(exact_percentiles(shuffled, ["g"], "v", [0.5], ["p50"], partitions=parts,
+                                    max_small_rows=0).first().mean)
     assert len(means) == 1

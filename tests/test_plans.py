@@ -45,10 +45,11 @@ def test_keyed_layout_lets_key_filters_reach_the_scan(spark, data_root, scratch)
     assert "EqualTo(neighbourhood,Centro)" in pushed and "EqualTo(room_type_simulated,Private room)" in pushed
 
 
-def test_silver_numbering_reads_only_positions_twice(spark, data_root):
+def test_silver_never_shuffles_rows(spark, data_root):
     silver = silver_listings(scan_listings_table(spark, f"{data_root}/sf0.001/listings_raw.parquet"))
     plan = _plan(silver)
-    assert "Window" not in plan
+    # The only exchange is the broadcast of the small, checkpointed block table.
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
     assert plan.count("FileScan parquet") == 1
 
 

@@ -59,8 +59,10 @@ def scan_listings_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _root_uri(root: str) -> str:
+    """The root as Spark spells file paths: 'file:/abs/path' for local files."""
     if urlparse(root).scheme:
-        return root.rstrip("/")
+        uri = root.rstrip("/")
+        return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
     return "file:" + os.path.abspath(root)
 
 

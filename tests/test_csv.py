@@ -45,3 +45,10 @@ def test_null_tokens_become_null_but_near_misses_stay(spark, scratch):
     _write(f"{scratch}/root/a.csv", 'k,x\n1,NA\n2, NA\n3,na\n4,""\n5,NaN\n')
     got = {r.k: r.x for r in scan_export_csv(spark, f"{scratch}/root").collect()}
     assert got == {"1": None, "2": " NA", "3": "na", "4": None, "5": None}
+
+
+def test_root_given_as_uri_or_with_trailing_slash(spark, scratch):
+    _write(f"{scratch}/root/sub/a.csv", "k\n1\n2\n")
+    for root in (f"{scratch}/root/", f"file://{scratch}/root", f"file:{scratch}/root"):
+        got = sorted((r.src_file, r.src_line) for r in scan_export_csv(spark, root).collect())
+        assert got == [("sub/a.csv", 1), ("sub/a.csv", 2)], root

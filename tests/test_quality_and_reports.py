@@ -157,3 +157,16 @@ def test_gold_with_wrong_schema_fails_before_writing(spark, scratch):
     with pytest.raises(TypeError, match="listings_count"):
         write_gold(typed, lake, "gold_reviews_by_neighbourhood")
     assert not layer_exists(spark, lake.gold("gold_reviews_by_neighbourhood"))
+
+
+def test_imputation_laws_on_odd_rows(spark, data_root):
+    from lodgelake.functions.room_types import seeded_uniform
+    from lodgelake.plans.silver import imputed_listings
+    rows = imputed_listings(scan_listings_table(spark, f"{data_root}/odd/listings_raw.parquet"))
+    bad = rows.where(
+        F.col("room_type_simulated").isNull()
+        | (F.col("room_type_clean").isNotNull() & (F.col("room_type_simulated") != F.col("room_type_clean")))
+        | (F.col("imputed") != F.col("room_type_clean").isNull())
+        | (F.col("draw") != seeded_uniform("id")))
+    assert bad.count() == 0
+    assert rows.where(F.col("imputed")).count() > 0

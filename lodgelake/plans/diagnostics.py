@@ -11,7 +11,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,8 @@ from lodgelake.functions.parsing import WHITE_SPACE
 from lodgelake.functions.room_types import clean_room_type
 from lodgelake.operators.numbering import sequential_ids
 from lodgelake.operators.profiling import parse_failures
-from lodgelake.operators.relational import bounded_broadcast_join
+from lodgelake.operators.relational import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast_join
+from lodgelake.session import shared_folder
 from lodgelake.plans.schema import GROUP_KEYS, LISTING_COLUMNS, PARSED_COLUMNS
 from lodgelake.plans.silver import parsed_column
 
@@ -78,16 +79,36 @@ def _position_of(ranked: DataFrame, found: DataFrame) -> DataFrame:
     return bounded_broadcast_join(positions, found, "_first")
 
 
+def _candidates_only(rows: DataFrame, key: Column, max_keys: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows whose `key` value occurs at least twice.
+
+    Keys are counted in a narrow, map-side combined pass. When the repeated
+    keys are proven few (at most `max_keys`), they are broadcast and the rows
+    filtered where they are read, so only candidates reach the wide shuffle
+    that follows; otherwise every row is kept. Grouping afterwards is by the
+    full columns, so the result is exact either way.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    keyed = rows.withColumn("_key", key)
+    repeated = (keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_k"))
+                     .where(F.col("_k") >= 2).select("_key").checkpoint(eager=True))
+    if repeated.count() > max_keys:
+        return rows
+    return keyed.join(F.broadcast(repeated), "_key", "left_semi").drop("_key")
+
+
 def repeated_source_ids(scan: DataFrame) -> DataFrame:
     """Source ids found in two or more records, with how many distinct versions.
 
-    Records are first combined per exact content (NULL equal to NULL), then per
-    id, so a set of copies is collapsed map-side before any shuffle by id. The
-    first record is the smallest file-order rank, a number, so both levels are
-    hash aggregations; only the reported ids are joined back to positions.
+    Only records whose id repeats are grouped by their full content (NULL
+    equal to NULL), then per id; the first record is the smallest file-order
+    rank, a number, so both levels are hash aggregations; only the reported
+    ids are joined back to positions.
     """
     ranked = _with_position(scan)
-    versions = ranked.groupBy(*LISTING_COLUMNS).agg(
+    candidates = _candidates_only(ranked, F.col("id"))
+    versions = candidates.groupBy(*LISTING_COLUMNS).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     per_id = versions.groupBy("id").agg(
         F.sum("_n").alias("records"), F.count(F.lit(1)).alias("versions"),
@@ -97,9 +118,15 @@ def repeated_source_ids(scan: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_records(scan: DataFrame) -> DataFrame:
-    """Sets of records equal in every listing column, with their first position."""
+    """Sets of records equal in every listing column, with their first position.
+
+    Records are first narrowed to those whose content hash repeats; the copies
+    are then found by grouping on the full columns, so a hash collision can
+    add candidates but never change the result.
+    """
     ranked = _with_position(scan)
-    sets = ranked.groupBy(*LISTING_COLUMNS).agg(
+    candidates = _candidates_only(ranked, F.xxhash64(*[F.col(c) for c in LISTING_COLUMNS]))
+    sets = candidates.groupBy(*LISTING_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"), F.min("_pos").alias("_first"))
     found = sets.where(F.col("copies") >= 2).select("_first", "id", "copies")
     return _position_of(ranked, found).select("first_file", "first_line", "id", "copies")

@@ -170,3 +170,17 @@ def test_imputation_laws_on_odd_rows(spark, data_root):
         | (F.col("draw") != seeded_uniform("id")))
     assert bad.count() == 0
     assert rows.where(F.col("imputed")).count() > 0
+
+
+def test_candidate_filter_and_fallback_agree(spark, data_root):
+    from lodgelake.plans.diagnostics import _candidates_only
+    scan = scan_listings_table(spark, f"{data_root}/odd/listings_raw.parquet")
+    key = F.xxhash64(*[F.col(c) for c in ("id", "name", "price")])
+    filtered = _candidates_only(scan, key)
+    everything = _candidates_only(scan, key, max_keys=0)
+    assert everything.count() == scan.count()
+    plan = filtered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert 0 < filtered.count() < scan.count()
+    assert sorted(map(tuple, diagnostics.exact_duplicate_records(scan).collect())) == \
+        sorted(map(tuple, diagnostics.exact_duplicate_records(scan.repartition(5)).collect()))

@@ -66,3 +66,22 @@ def test_bounded_broadcast_join_falls_back_above_the_bound(spark):
         assert sorted(r.k for r in broadcast.collect()) == sorted(r.k for r in shuffled.collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keyed_layout_files_cover_disjoint_key_ranges(spark, scratch):
+    from pyspark.sql import functions as F
+    rows = [(f"area {i % 97:03d}", "Private room" if i % 2 else "Hotel room", i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "neighbourhood string, room_type_simulated string, v long").repartition(7)
+    # Small data would be coalesced into one file; keep the ranges apart here.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_keyed_layer(df, f"{scratch}/keyed", ["neighbourhood", "room_type_simulated"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = read_layer(spark, f"{scratch}/keyed")
+    ranges = sorted(
+        (r.lo, r.hi) for r in stored.groupBy(F.col("_metadata.file_path")).agg(
+            F.min(F.struct("neighbourhood", "room_type_simulated")).alias("lo"),
+            F.max(F.struct("neighbourhood", "room_type_simulated")).alias("hi")).collect())
+    assert len(ranges) > 1 and stored.count() == 5000
+    assert all(prev[1] < nxt[0] for prev, nxt in zip(ranges, ranges[1:]))

@@ -19,7 +19,6 @@ from lodgelake.llm.vectors import (
     QUERY_ROWS,
     Pair,
     beside_each_other,
-    best_of_rows,
     matrix_blocks,
     nearest,
     pairs,

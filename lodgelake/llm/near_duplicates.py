@@ -249,7 +249,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, min_percent: int = 80, id_col:
                  pa.array([set_key(g) if len(g) else None for g in grams], pa.int64()), pa.array(map(len, grams), pa.int64())],
                 ["row_id", "text_key", "set_key", "n_shingles"])
 
-    rows = texts.mapInArrow(measure, "row_id long, text_key long, set_key long, n_shingles long").checkpoint()
+    rows = texts.mapInArrow(measure, "row_id long, text_key int, set_key long, n_shingles long").checkpoint()
     sets = rows.where("set_key IS NOT NULL")
     pieces = connected_components(_set_links(texts, sets, n, min_percent), "a", "b").withColumnsRenamed({"node": "set_key"})
     ids = sets.groupBy("set_key").agg(F.min("row_id").alias("first_id")).join(pieces, "set_key", "left")

@@ -77,6 +77,23 @@ def smallest_in_group(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
+def settled_here(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which windows a smaller id of the same block has too.
+
+    Each hash looks up one place of a table, which holds a window with the
+    smallest id seen there; where two hashes share a place, one stays open.
+    """
+    bits = max(1, (8 * len(hashes)).bit_length())
+    place = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    falling = np.arange(len(ids))[::-1]
+    if (ids[1:] < ids[:-1]).any():
+        falling = np.argsort(-ids, kind="stable")
+    table = np.zeros(1 << bits, np.int64)
+    table[place[falling]] = falling  # the last one written, with the smallest id, stays
+    first = table[place]
+    return (hashes[first] == hashes) & (ids[first] < ids)
+
+
 def row_ids(block: Block) -> np.ndarray:
     return np.asarray(block.rows.column("row_id"))
 
@@ -131,7 +148,7 @@ def with_candidates(texts: DataFrame, units: Callable[[Block], Units], width: in
                  block.rows.column("text_key").take(pa.array(runs.doc)), pa.array((runs.first - offset).astype(np.int32)),
                  pa.array((runs.last - offset).astype(np.int32))], ["gram", "row_id", "text_key", "start", "end"])
 
-    placed = texts.mapInArrow(place, "gram long, row_id long, text_key long, start int, end int").join(repeated, "gram")
+    placed = texts.mapInArrow(place, "gram long, row_id long, text_key int, start int, end int").join(repeated, "gram")
     runs = placed.groupBy("row_id", "text_key").agg(F.collect_set(F.struct("start", "end", "gram")).alias("runs"))
 
     def read(block: Block, found: Units) -> WindowRuns:
@@ -170,7 +187,7 @@ def removal_spans(found: DataFrame, width: int) -> DataFrame:
             spans = pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), spans], ["row_id", "text_key", "spans"])
 
-    return runs.mapInArrow(merge, f"row_id long, text_key long, spans {RUNS}")
+    return runs.mapInArrow(merge, f"row_id long, text_key int, spans {RUNS}")
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

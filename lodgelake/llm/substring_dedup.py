@@ -18,7 +18,7 @@ from lodgelake.llm.repeats import (
     removal_spans,
     row_ids,
     rows_with_spans,
-    smallest_in_group,
+    settled_here,
     with_candidates,
     with_spans,
 )
@@ -46,8 +46,8 @@ def repeated_windows(texts: DataFrame, width: int, gram: int) -> DataFrame:
                 continue
             ids, doc = row_ids(block), runs.doc[run]
             hashes = mix(RollingHash(units.values).ranges(starts, starts + width))
-            # Later documents of this block are settled here; only the first of each window is compared further.
-            known = ids[doc] > smallest_in_group(hashes, ids[doc])
+            # What an earlier document of this block has is settled here; only the rest is compared further.
+            known = settled_here(hashes, ids[doc])
             hashes = np.where(known, mix((ids[doc] * 31 + doc).astype(np.uint64)), hashes)
             new = np.r_[True, (starts[1:] != starts[:-1] + 1) | (hashes[1:] != hashes[:-1]) | (known[1:] != known[:-1])]
             first, last = np.flatnonzero(new), np.r_[np.flatnonzero(new)[1:], len(starts)] - 1
@@ -57,7 +57,7 @@ def repeated_windows(texts: DataFrame, width: int, gram: int) -> DataFrame:
                  pa.array((starts[first] - offset).astype(np.int32)), pa.array((starts[last] + 1 - offset).astype(np.int32)),
                  pa.array(known)], ["hash", "row_id", "text_key", "start", "end", "known"])
 
-    hashed = texts.mapInArrow(hash_windows, "hash long, row_id long, text_key long, start int, end int, known boolean")
+    hashed = texts.mapInArrow(hash_windows, "hash long, row_id long, text_key int, start int, end int, known boolean")
     first_id = F.min("row_id").over(Window.partitionBy("hash"))
     return hashed.withColumn("first_id", first_id).where("known OR row_id > first_id").select("row_id", "text_key", "start", "end")
 

@@ -1,7 +1,7 @@
 """Remove strings of 50 bytes or more that an earlier document has too, by sorting suffixes.
 
 The suffixes that may repeat are range-partitioned by their leading bytes, at
-splitters that Spark samples. Each bucket sorts its suffixes by multikey
+sampled splitters. Each bucket sorts its suffixes by multikey
 quicksort; equal neighbours show which strings an earlier document has. The
 leading bytes are those of the string's smallest gram, so equal strings always
 meet in one bucket and no pair straddles a boundary.
@@ -16,14 +16,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lodgelake.llm.repeats import (
     RUNS,
     Units,
     removal_spans,
     row_ids,
-    rows_with_spans,
+    settled_here,
     smallest_in_group,
+    window_runs,
     with_candidates,
     with_spans,
 )
@@ -34,7 +36,6 @@ from lodgelake.llm.text import (
     blocks,
     keyed_texts,
     mix,
-    original_id,
 )
 
 MATCH_BYTES = 50
@@ -42,7 +43,11 @@ GRAM_BYTES = 22
 KEY_BYTES = 8
 SORTED_AT_ONCE = 400_000
 MAX_RUN = 64
-SUFFIXES = "leading long, row_id long, text_key long, start int, end int, bytes binary"
+BUCKETS = 4096
+# One text in so many is looked at to place the splitters, which only balance the buckets.
+SAMPLED_ONE_IN = 100
+TOP_BIT = np.uint64(1 << 63)  # flipped, unsigned numbers sort as signed ones
+SUFFIXES = "bucket int, leading long, row_id long, text_key int, start int, end int, bytes binary"
 
 
 def byte_units(block: Block) -> Units:
@@ -57,10 +62,10 @@ def multikey_groups(keys: np.ndarray) -> np.ndarray:
     """
     group = np.zeros(len(keys), np.int64)
     tied = np.arange(len(keys))
-    for key in keys.T:
+    for number, key in enumerate(keys.T):
         if not len(tied):
             break
-        order = np.lexsort((key[tied], group[tied]))
+        order = np.lexsort((key[tied], group[tied])) if len(tied) < len(keys) else np.argsort(key, kind="stable")
         rows = tied[order]
         old, value = group[rows], key[rows]
         new_group = np.r_[True, old[1:] != old[:-1]]
@@ -70,8 +75,9 @@ def multikey_groups(keys: np.ndarray) -> np.ndarray:
         base = np.maximum.accumulate(np.where(new_group, np.arange(len(rows)), 0))
         begin = np.repeat(first, np.diff(np.r_[first, len(rows)]))
         group[rows] = old + begin - base
-        sizes = np.repeat(np.diff(np.r_[first, len(rows)]), np.diff(np.r_[first, len(rows)]))
-        tied = rows[sizes > 1]
+        # Groups whose rows are equal to their end are done, like single rows; most ties are such.
+        equal = (keys[rows, number + 1:] == keys[rows[begin], number + 1:]).all(1)
+        tied = rows[~np.repeat(np.logical_and.reduceat(equal, first), np.diff(np.r_[first, len(rows)]))]
     return group
 
 
@@ -93,6 +99,7 @@ def _suffixes(texts: DataFrame, width: int, gram: int) -> DataFrame:
 
     A run without bytes is settled: an earlier document of the same block has it.
     """
+    splitters = _splitters(texts, width, gram)
     texts, candidates = with_candidates(texts, byte_units, width, gram)
 
     def find(batches):
@@ -104,7 +111,7 @@ def _suffixes(texts: DataFrame, width: int, gram: int) -> DataFrame:
                 continue
             ids, rolling = row_ids(block), RollingHash(units.values)
             own = ids[runs.doc[run]]
-            known = own > smallest_in_group(mix(rolling.ranges(starts, starts + width)), own)
+            known = settled_here(mix(rolling.ranges(starts, starts + width)), own)
             apart = (starts[1:] != starts[:-1] + 1) | (known[1:] != known[:-1]) | (~known[1:] & (run[1:] != run[:-1]))
             apart |= ~known[1:] & ((starts[1:] - runs.first[run[1:]]) % MAX_RUN == 0)
             first = np.flatnonzero(np.r_[True, apart])
@@ -114,16 +121,34 @@ def _suffixes(texts: DataFrame, width: int, gram: int) -> DataFrame:
             leading = np.where(settled, mix(a.astype(np.uint64)), leading)
             data, doc = block.data.tobytes(), runs.doc[run]
             strings = [None if s else data[x:y] for x, y, s in zip(a.tolist(), (b + width - 1).tolist(), settled.tolist(), strict=True)]
-            offset = block.starts[doc]
+            offset, leading = block.starts[doc], (leading ^ TOP_BIT).view(np.int64)
+            bucket = np.searchsorted(splitters, leading, "right").astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array((leading ^ np.uint64(1 << 63)).view(np.int64)), pa.array(ids[doc]),
+                [pa.array(bucket), pa.array(leading), pa.array(ids[doc]),
                  block.rows.column("text_key").take(pa.array(doc)), pa.array((a - offset).astype(np.int32)),
                  pa.array((b - offset).astype(np.int32)), pa.array(strings, pa.binary())],
-                ["leading", "row_id", "text_key", "start", "end", "bytes"])
+                ["bucket", "leading", "row_id", "text_key", "start", "end", "bytes"])
 
     return texts.mapInArrow(find, SUFFIXES)
 
 
+def _splitters(texts: DataFrame, width: int, gram: int) -> np.ndarray:
+    """Borders of about equally full ranges of leading bytes, from the grams of a few texts."""
+    few = texts.where(F.abs(F.xxhash64("row_id", "text_key")) % SAMPLED_ONE_IN == 0)
+
+    def sample(batches):
+        for block in blocks(batches):
+            runs = window_runs(byte_units(block), width, gram)
+            if len(runs.gram):
+                grams = mix(RollingHash(byte_units(block).values).windows(gram))
+                leading = _leading(block.data, grams, runs.gram, runs.first, width - gram + 1)[::16]
+                yield pa.RecordBatch.from_arrays([pa.array((leading ^ TOP_BIT).view(np.int64))], ["leading"])
+
+    borders = np.arange(1, BUCKETS) / BUCKETS
+    found = few.mapInArrow(sample, "leading long").select(F.percentile_approx("leading", borders.tolist(), 20_000)).first()[0]
+    return np.unique(np.array(found or [], np.int64))
+
+
 def _leading(data: np.ndarray, grams: np.ndarray, wanted: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
     """The first 8 bytes of the wanted gram, which lies within `reach` places of each start."""
     place, left = starts.copy(), np.arange(len(starts))
@@ -158,12 +183,16 @@ def repeated_strings(texts: DataFrame, width: int, gram: int) -> DataFrame:
         seen_keys, seen_ids = np.zeros((0, -(-width // KEY_BYTES)), np.uint64), np.zeros(0, np.int64)
         for table, goes_on in _chunks(batches):
             table = table.combine_chunks()
-            strings = table.column("bytes")
+            strings = table.column("bytes").combine_chunks()
             settled = np.asarray(strings.is_null())
             ids, start, end = (np.asarray(table.column(c)) for c in ("row_id", "start", "end"))
-            data = np.frombuffer(b"".join(strings.drop_null().to_pylist()), np.uint8)
+            # A whole run that an earlier document has needs no closer look.
+            same = np.asarray(strings.dictionary_encode().indices.fill_null(-1))
+            settled |= ~settled & (ids > smallest_in_group(same, ids))
+            data = np.frombuffer(b"".join(strings.filter(pa.array(~settled)).to_pylist()), np.uint8)
             sizes = np.where(settled, 0, end - start)
-            begins = np.cumsum(np.where(settled, 0, sizes + width - 1)) - np.where(settled, 0, sizes + width - 1)
+            lengths = np.where(settled, 0, sizes + width - 1)
+            begins = np.cumsum(lengths) - lengths
             row = np.repeat(np.arange(len(ids)), sizes)
             step = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
             keys = np.concatenate([suffix_keys(data, begins[row] + step, width), seen_keys])
@@ -190,8 +219,9 @@ def repeated_strings(texts: DataFrame, width: int, gram: int) -> DataFrame:
                 ["row_id", "text_key", "start", "end"])
 
     # Within a bucket the smaller ids come first, so what a chunk hands on holds for all later rows.
-    buckets = _suffixes(texts, width, gram).repartitionByRange("leading").sortWithinPartitions("leading", "row_id")
-    return buckets.mapInArrow(compare, "row_id long, text_key long, start int, end int")
+    suffixes = _suffixes(texts, width, gram)
+    buckets = suffixes.repartition("bucket").sortWithinPartitions("leading", "row_id")
+    return buckets.mapInArrow(compare, "row_id long, text_key int, start int, end int")
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -228,7 +258,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = MATCH_BYTES, gram: int
         F.size("spans").cast("long").alias("n_spans"), cut("text", "spans").alias("kept"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(kept: pd.Series) -> pd.Series:
     """Kept bytes as text, without characters of which only a part was kept."""
     return kept.map(lambda b: b.decode("utf-8", "ignore"))

@@ -31,7 +31,7 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str, whole_rows: bool =
     text = F.coalesce(F.col(text_col), F.lit(""))
     row = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if whole_rows else []
     return docs.select(*row, F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("row_id"),
-                       F.xxhash64(text).alias("text_key"), text.alias("text"))
+                       F.hash(text).alias("text_key"), text.alias("text"))
 
 
 def original_id(column: str = "row_id") -> Column:

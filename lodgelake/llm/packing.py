@@ -15,6 +15,7 @@ from collections.abc import Mapping
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,12 +105,11 @@ def cut(mixture: Mixture, queue: int, first: int, n_tokens: int, length: int) ->
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
     """One row per document: its ids as little-endian 32-bit numbers, and its place in this task's queue."""
     def encode(batches):
-        tokenizer, part, queued = Tokenizer.from_file(tokenizer_path), TaskContext.get().partitionId(), {}
-        words: dict[str, bytes] = {}
+        encoding, part, queued = fast_encoding(tokenizer_path), TaskContext.get().partitionId(), {}
         for block in blocks(batches):
             queues, rows = block.rows.column("queue").to_pylist(), []
             for queue, text in zip(queues, block.rows.column("text").to_pylist(), strict=True):
-                ids = encode_text(tokenizer, text, words) + end_id.to_bytes(TOKEN_BYTES, "little")
+                ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4").tobytes()
                 n = len(ids) // TOKEN_BYTES
                 rows.append((part, queued.get(queue, 0), n, ids))
                 queued[queue] = queued.get(queue, 0) + n
@@ -125,27 +125,20 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, tex
     ).mapInArrow(encode, "doc_id long, queue string, part int, before long, doc_tokens long, ids binary")
 
 
-MAX_CACHED_WORDS = 400_000
+# How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def encode_text(tokenizer: Tokenizer, text: str, words: dict[str, bytes]) -> bytes:
-    """A text's ids. `words` keeps those of words seen before.
-
-    Byte-level tokenizers never join characters across a single space between
-    two words, so a text can be encoded word by word, each with its space.
-    """
-    parts = text.split(" ")
-    if any(not p or p[0].isspace() or p[-1].isspace() for p in parts):
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    parts[1:] = [" " + p for p in parts[1:]]
-    new = list({p for p in parts if p not in words})
-    if new:
-        if len(words) + len(new) > MAX_CACHED_WORDS:
-            words.clear()
-            new = list(set(parts))
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            words[word] = np.array(found.ids, "<u4").tobytes()
-    return b"".join([words[p] for p in parts])
+def fast_encoding(tokenizer_path: str) -> tiktoken.Encoding:
+    """A byte-level BPE tokenizer file for a faster library, which gives the same ids."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    # The file writes every byte as a printable character: itself, or one of those from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte_of[c] for c in piece): i for piece, i in tokenizer.get_vocab().items() if piece not in special}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, weights: Mapping[str, float] | None = None,

@@ -25,7 +25,7 @@ from lodgelake.operators.relational import bounded_broadcast_join
 from lodgelake.session import shared_folder
 
 # Sets of one group that a task compares at once; larger groups are split, with some sets common to all parts.
-GROUP_SETS = 3000
+GROUP_SETS = 1000
 GUIDE_SETS = 48
 CLASS_GROWTH = 1.25
 

@@ -3,8 +3,8 @@
 A double sum depends on the order values are added in, so a mean computed
 over differently split data (another partitioning, streaming batches) can
 differ in its last bits. Here values are summed as DECIMAL, which is exact,
-and divided once at the end. Values that do not fit the decimal type fall
-back to the ordinary double sum.
+and divided once at the end. If any value would lose digits as a
+decimal, the ordinary double sum is used.
 """
 
 from __future__ import annotations
@@ -17,10 +17,16 @@ from pyspark.sql import functions as F
 EXACT_DECIMAL = "decimal(24,9)"
 
 
+def exact_value(values: Column) -> Column:
+    """`values` as EXACT_DECIMAL, NULL where that would change them."""
+    exact = values.try_cast(EXACT_DECIMAL)
+    return F.when(exact.cast("double") == values.cast("double"), exact)
+
+
 def order_free_sum(values: Column) -> Column:
     """Sum of the non-NULL `values` as DOUBLE, identical for any row order
     when every value fits EXACT_DECIMAL."""
-    exact = values.try_cast(EXACT_DECIMAL)
+    exact = exact_value(values)
     return F.when(F.count(exact) == F.count(values), F.sum(exact).cast("double")) \
             .otherwise(F.sum(values.cast("double")))
 

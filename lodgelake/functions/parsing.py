@@ -74,7 +74,7 @@ def safe_long(c: Column | str) -> Column:
     """
     t = strip_edges(c)
     as_double = F.when(t.rlike(NUMBER), t.try_cast("double"))
-    return F.coalesce(F.when(t.rlike(INTEGER), t.try_cast("bigint")), whole_to_long(as_double))
+    return F.when(t.rlike(INTEGER), t.try_cast("bigint")).otherwise(whole_to_long(as_double))
 
 
 def whole_to_long(d: Column) -> Column:

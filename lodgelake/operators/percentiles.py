@@ -34,7 +34,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelake.functions.aggregates import EXACT_DECIMAL
+from lodgelake.functions.aggregates import exact_value
 from lodgelake.session import shared_folder
 
 # Histograms up to this many (group, value) rows are ranked per group directly.
@@ -82,10 +82,10 @@ def histogram_stats(
 
     # Per-partition value sums, exact where values fit the decimal type, so
     # the mean does not depend on how the histogram was split.
-    exact = F.col("_v").try_cast(EXACT_DECIMAL)
+    exact = exact_value(F.col("_v"))
     per_part = ranged.groupBy(*keys, "_pid").agg(
         F.sum("_c").alias("_pc"),
-        F.sum(exact * F.col("_c").cast("decimal(14,0)")).alias("_pe"),
+        F.sum(exact * F.col("_c").cast("decimal(13,0)")).alias("_pe"),
         F.count_if(exact.isNull()).alias("_pbad"),
         F.sum(F.col("_v") * F.col("_c")).alias("_pd"))
     across = Window.partitionBy(*keys).orderBy("_pid")

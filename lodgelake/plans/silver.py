@@ -72,7 +72,9 @@ def parse_listing_fields(df: DataFrame, keep: Sequence) -> DataFrame:
             staged.append(F.when(t.rlike(DATE) & ~t.startswith("0000"),
                                  F.regexp_extract(t, DATE_PART, 1).try_cast("date")).alias(c))
             continue
-        staged.append(F.when(t.rlike(NUMBER), t.try_cast("double")).alias(f"_d_{c}"))
+        # Digits alone are read as integers only: as a double, one out of range could seem to fit.
+        number = t.rlike(NUMBER) & ~t.rlike(INTEGER) if c in LONG_COLUMNS else t.rlike(NUMBER)
+        staged.append(F.when(number, t.try_cast("double")).alias(f"_d_{c}"))
         if c in LONG_COLUMNS:
             staged.append(F.when(t.rlike(INTEGER), t.try_cast("bigint")).alias(f"_i_{c}"))
     candidates = trimmed.select(*staged)

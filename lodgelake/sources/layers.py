@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lodgelake.session import shared_folder
 from lodgelake.sources.raw import SourceUnavailableError, read_parquet
 
 
 def write_layer(df: DataFrame, path: str) -> int:
     """Replace the dataset at `path` with df and return the rows written.
 
-    The count is observed while writing, so no second pass is made. Spark's
-    overwrite replaces the whole folder; committed files appear only when the
-    job succeeds, so a rerun never leaves stale or doubled rows.
+    The rows are computed and checkpointed before the old layer is touched, so
+    a failing plan leaves that as it was, and a layer may be built from itself.
+    The overwrite then replaces the whole folder, so a rerun never leaves stale
+    or doubled rows.
     """
+    shared_folder(df.sparkSession)
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.checkpoint().observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(seen.get["rows"])
 
 

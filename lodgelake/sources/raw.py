@@ -18,7 +18,8 @@ import os
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,8 +50,10 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet dataset, failing with an error that names the path."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException as e:
-        raise SourceUnavailableError(f"cannot read {path}: {e}") from e
+    except (PySparkException, Py4JJavaError) as e:
+        if isinstance(e, AnalysisException) or "FAILED_READ_FILE" in str(e):
+            raise SourceUnavailableError(f"cannot read {path}: {e}") from e
+        raise
 
 
 def scan_listings_table(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +80,9 @@ def with_positions(df: DataFrame, root: str, path: str = "_metadata.file_path")
     minimum is a small table (one row per file) joined back.
     """
     prefix = _root_uri(root) + "/"
-    fp = F.regexp_replace(F.col(path), "^file:///", "file:/")
+    # Spark gives paths percent-encoded, where a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+    fp = F.regexp_replace(decoded, "^file:///", "file:/")
     fields = [c for c in df.columns if c not in ("_metadata", path)]
     tagged = df.select(
         *fields,
@@ -114,10 +119,12 @@ def scan_export_csv(spark: SparkSession, root: str, mode: str = "PERMISSIVE") ->
     """Export CSV files under `root` as text columns plus src_file, src_line.
 
     PERMISSIVE pads short records with NULL and drops extra fields; FAILFAST
-    stops at the first malformed record.
+    stops at the first malformed record. All files need the same header: one
+    whose columns are named or ordered otherwise fails the scan, because its
+    values would land in the wrong columns.
     """
     header = export_header(spark, root)
-    df = _csv_reader(spark, mode).schema(header).csv(root)
+    df = _csv_reader(spark, mode).option("enforceSchema", False).schema(header).csv(root)
     cols = [c for c in header.fieldNames() if c not in POSITION_COLUMNS]
     return clean_null_tokens(with_positions(df.select(*cols, "_metadata"), root))
 

@@ -52,3 +52,13 @@ def test_root_given_as_uri_or_with_trailing_slash(spark, scratch):
     for root in (f"{scratch}/root/", f"file://{scratch}/root", f"file:{scratch}/root"):
         got = sorted((r.src_file, r.src_line) for r in scan_export_csv(spark, root).collect())
         assert got == [("sub/a.csv", 1), ("sub/a.csv", 2)], root
+
+
+def test_files_with_another_header_order_fail_and_names_are_decoded(spark, tmp_path):
+    import pytest
+    from lodgelake.sources.raw import scan_export_csv
+    (tmp_path / "São Luís+1.csv").write_text("k,x\n1,2\n", encoding="utf-8")
+    assert [tuple(r) for r in scan_export_csv(spark, str(tmp_path)).collect()] == [("1", "2", "São Luís+1.csv", 1)]
+    (tmp_path / "other.csv").write_text("x,k\n2,1\n")
+    with pytest.raises(Exception, match="header"):
+        scan_export_csv(spark, str(tmp_path)).collect()

@@ -77,3 +77,12 @@ def test_smoothed_ratio(spark):
 def test_whole_number_check_uses_the_parsed_value(spark):
     df = spark.createDataFrame([("2.5",), ("-0.0",), ("7e0",)], "s string")
     assert [r[0] for r in df.select(safe_long(F.col("s"))).collect()] == [None, 0, 7]
+
+
+def test_small_means_keep_their_digits_and_integers_their_range(spark):
+    from lodgelake.functions.aggregates import order_free_mean
+    from lodgelake.functions.parsing import safe_long
+    tiny = spark.createDataFrame([(4e-10,), (2e-10,)], "v double")
+    assert abs(tiny.select(order_free_mean(tiny.v)).first()[0] - 3e-10) < 1e-20
+    texts = spark.createDataFrame([("-9223372036854775809",), ("-9223372036854775808",), ("9223372036854775808",), ("3.0",)], "t string")
+    assert [r[0] for r in texts.select(safe_long("t")).collect()] == [None, -2**63, None, 3]

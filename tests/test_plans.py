@@ -85,3 +85,15 @@ def test_keyed_layout_files_cover_disjoint_key_ranges(spark, scratch):
             F.max(F.struct("neighbourhood", "room_type_simulated")).alias("hi")).collect())
     assert len(ranges) > 1 and stored.count() == 5000
     assert all(prev[1] < nxt[0] for prev, nxt in zip(ranges, ranges[1:]))
+
+
+def test_a_failing_write_leaves_the_stored_layer(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from lodgelake.sources.layers import read_layer, write_layer
+    write_layer(spark.range(5), f"{scratch}/layer")
+    with pytest.raises(Exception, match="broken on purpose"):
+        write_layer(spark.range(9).where(F.col("id") >= 0).select(
+            F.when(F.col("id") == 8, F.raise_error(F.lit("broken on purpose"))).otherwise(F.col("id")).alias("id")), f"{scratch}/layer")
+    assert read_layer(spark, f"{scratch}/layer").count() == 5

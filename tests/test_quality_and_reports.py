@@ -184,3 +184,12 @@ def test_candidate_filter_and_fallback_agree(spark, data_root):
     assert 0 < filtered.count() < scan.count()
     assert sorted(map(tuple, diagnostics.exact_duplicate_records(scan).collect())) == \
         sorted(map(tuple, diagnostics.exact_duplicate_records(scan.repartition(5)).collect()))
+
+
+def test_fallback_replaces_a_damaged_primary(spark, data_root, tmp_path):
+    from lodgelake.sources.raw import scan_with_fallback
+    damaged = tmp_path / "damaged.parquet"
+    damaged.write_bytes(b"PAR1 this file was cut short for the test")
+    sample = f"{data_root}/sf0.001/listings_sample.parquet"
+    df, used = scan_with_fallback(spark, str(damaged), sample)
+    assert used == sample and df.count() == 400

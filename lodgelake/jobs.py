@@ -201,8 +201,8 @@ def room_type_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Any five silver rows."""
-    return _silver(spark, tables_dir).limit(5)
+    """Any five rows of the stored silver layer."""
+    return silver_listings(spark, tables_dir).limit(5)
 
 
 # Gold variants -------------------------------------------------------------
@@ -316,19 +316,3 @@ def scrape_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flagship(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cost-benefit ranking computed without storing anything."""
     return gold.gold_cost_benefit(_silver(spark, tables_dir)).orderBy(*gold.cost_benefit_order())
-
-
-JOBS = (
-    scan_raw_listings, bronze_listings, silver_listings, gold_price_by_neighbourhood_roomtype,
-    gold_availability_by_neighbourhood_roomtype, gold_reviews_by_neighbourhood,
-    gold_cost_benefit_ranking, refresh_all_layers, rerun_gold_from_stored_silver,
-    ingest_with_fallback, read_stored_layer, overwrite_layer, keyed_gold_layout,
-    layer_row_counts, enforce_gold_contract, required_columns_check, select_contract_columns,
-    sequential_listing_ids, parse_typed_columns, room_type_normalization, room_type_imputation,
-    preview_rows, gold_price_approx, gold_availability_approx, gold_cost_benefit_approx,
-    top20_cost_benefit, ordered_gold_preview, listings_by_neighbourhood_roomtype,
-    imputed_share_by_group, unparseable_values_report, neighbourhood_spelling_variants,
-    repeated_source_ids, exact_duplicate_records, null_profile, raw_null_profile, quality_gate,
-    quality_gated_refresh, nullify_outliers, outlier_counts, gold_price_without_outliers,
-    host_concentration, scrape_freshness,
-)

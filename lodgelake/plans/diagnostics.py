@@ -19,8 +19,7 @@ from lodgelake.functions.parsing import WHITE_SPACE
 from lodgelake.functions.room_types import clean_room_type
 from lodgelake.operators.numbering import sequential_ids
 from lodgelake.operators.profiling import parse_failures
-from lodgelake.operators.relational import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast_join
-from lodgelake.session import shared_folder
+from lodgelake.operators.relational import bounded_broadcast_join
 from lodgelake.plans.schema import GROUP_KEYS, LISTING_COLUMNS, PARSED_COLUMNS
 from lodgelake.plans.silver import parsed_column
 
@@ -79,23 +78,16 @@ def _position_of(ranked: DataFrame, found: DataFrame) -> DataFrame:
     return bounded_broadcast_join(positions, found, "_first")
 
 
-def _candidates_only(rows: DataFrame, key: Column, max_keys: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows whose `key` value occurs at least twice.
+def _candidates_only(rows: DataFrame, key: Column) -> DataFrame:
+    """Rows whose `key` value occurs at least twice, NULL being a value like any other.
 
-    Keys are counted in a narrow, map-side combined pass. When the repeated
-    keys are proven few (at most `max_keys`), they are broadcast and the rows
-    filtered where they are read, so only candidates reach the wide shuffle
-    that follows; otherwise every row is kept. Grouping afterwards is by the
-    full columns, so the result is exact either way.
+    Keys are counted in a narrow, map-side combined pass and the rows joined to
+    the repeated ones. Adaptive execution sends those to every task when they
+    turn out small, and splits the rows of a very common key otherwise.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
     keyed = rows.withColumn("_key", key)
-    repeated = (keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_k"))
-                     .where(F.col("_k") >= 2).select("_key").checkpoint(eager=True))
-    if repeated.count() > max_keys:
-        return rows
-    return keyed.join(F.broadcast(repeated), "_key", "left_semi").drop("_key")
+    repeated = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select(F.col("_key").alias("_repeated"))
+    return keyed.join(repeated, F.col("_key").eqNullSafe(F.col("_repeated")), "left_semi").drop("_key")
 
 
 def repeated_source_ids(scan: DataFrame) -> DataFrame:

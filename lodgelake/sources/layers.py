@@ -26,25 +26,27 @@ def write_layer(df: DataFrame, path: str) -> int:
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """A stored layer as written: same columns, types and values."""
-    return read_parquet(spark, path)
+    """A stored layer as written: same columns, types and values.
+
+    A layer may also be a stream's, which has a folder for each batch.
+    """
+    return read_parquet(spark, path, recursiveFileLookup=True)
 
 
 def layer_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` holds a readable Parquet dataset."""
     try:
-        read_parquet(spark, path)
+        read_layer(spark, path)
         return True
     except SourceUnavailableError:
         return False
 
 
-def write_keyed_layer(df: DataFrame, path: str, keys: Sequence[str]) -> int:
-    """Write df range-partitioned and sorted by `keys`.
+def write_keyed_layer(df: DataFrame, path: str, keys: Sequence[str], ranges: int = 16) -> int:
+    """Write df sorted by `keys` as up to `ranges` files, each with a key range of its own.
 
-    Each file then covers a narrow key range and its row groups carry tight
-    min/max statistics, so a filter on the leading key (or on all keys) skips
-    the files and row groups of other keys at the scan.
+    Every file's min/max statistics are tight, so a filter on the leading key
+    (or on all keys) skips the files of other keys at the scan.
     """
     cols = [F.col(k).asc_nulls_first() for k in keys]
-    return write_layer(df.repartitionByRange(*cols).sortWithinPartitions(*cols), path)
+    return write_layer(df.repartitionByRange(ranges, *cols).sortWithinPartitions(*cols), path)

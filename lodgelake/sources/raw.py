@@ -18,6 +18,8 @@ import os
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +48,10 @@ def clean_null_tokens(df: DataFrame, keep: Sequence[str] = POSITION_COLUMNS) ->
     return df.select(*cols)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, **options: bool) -> DataFrame:
     """Read a Parquet dataset, failing with an error that names the path."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.options(**options).parquet(path)
     except (PySparkException, Py4JJavaError) as e:
         if isinstance(e, AnalysisException) or "FAILED_READ_FILE" in str(e):
             raise SourceUnavailableError(f"cannot read {path}: {e}") from e
@@ -74,10 +76,8 @@ def with_positions(df: DataFrame, root: str, path: str = "_metadata.file_path")
     position within its file). `path` names the column holding each record's
     file path.
 
-    Multi-line CSV files are never split, so a file's records sit in one task
-    in file order and monotonically_increasing_id() numbers them consecutively;
-    subtracting each file's first number gives the position. The per-file
-    minimum is a small table (one row per file) joined back.
+    Multi-line CSV files are never split, so a file's records follow each other
+    in one task, which counts them as they are read: one pass, no shuffle.
     """
     prefix = _root_uri(root) + "/"
     # Spark gives paths percent-encoded, where a plus sign stands for itself.
@@ -87,12 +87,25 @@ def with_positions(df: DataFrame, root: str, path: str = "_metadata.file_path")
     tagged = df.select(
         *fields,
         F.when(fp.startswith(prefix), F.substring(fp, len(prefix) + 1, 1 << 20))
-         .otherwise(fp).alias("src_file"),
-        F.monotonically_increasing_id().alias("_pos"))
-    firsts = tagged.groupBy("src_file").agg(F.min("_pos").alias("_first"))
-    joined = tagged.join(firsts, "src_file")
-    return joined.select(*fields, "src_file",
-                         (F.col("_pos") - F.col("_first") + F.lit(1)).alias("src_line"))
+         .otherwise(fp).alias("src_file"))
+
+    def count_records(batches):
+        file, seen = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            files = batch.column(batch.num_columns - 1)
+            codes = np.asarray(files.dictionary_encode().indices)
+            starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+            sizes = np.diff(np.r_[starts, len(codes)])
+            lines = np.arange(1, len(codes) + 1) - np.repeat(starts, sizes)
+            if files[0].as_py() == file:
+                lines[:sizes[0]] += seen
+            file, seen = files[-1].as_py(), int(lines[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lines, pa.int64())], [*batch.schema.names, "src_line"])
+
+    schema = T.StructType([*tagged.schema.fields, T.StructField("src_line", T.LongType())])
+    return tagged.mapInArrow(count_records, schema)
 
 
 def _csv_reader(spark: SparkSession, mode: str):

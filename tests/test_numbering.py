@@ -69,13 +69,21 @@ def test_numbering_never_moves_rows_to_one_partition(spark, seed):
 
 
 def test_dense_positions_need_no_shuffle_of_rows(spark):
-    df = spark.range(1, 5001).selectExpr("'f' AS src_file", "id AS src_line", "id * 2 AS v")
+    df = spark.range(1, 5001).selectExpr("concat('f', id * 0) AS src_file", "id AS src_line", "id * 2 AS v")
     numbered = sequential_ids(df, "src_line", "src_file", block_rows=1000)
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Window" not in plan.split("BroadcastExchange")[0]
     assert [r.id for r in numbered.orderBy("src_line").collect()] == list(range(1, 5001))
 
 
+def test_gap_free_files_keep_their_plan_next_to_others(spark):
+    rows = _rows(8) + [("exports/file_aa.csv", line, "whole") for line in range(3, 90)] + [(None, 5, "unnamed")]
+    df = spark.createDataFrame(rows, "src_file string, src_line long, v string").repartition(3)
+    expected = {(f, line): i + 1 for i, (f, line, _) in enumerate(sorted(rows, key=lambda r: (r[0] or "", r[1])))}
+    numbered = sequential_ids(df, "src_line", "src_file", block_rows=16, chunk_blocks=2)
+    assert {(r.src_file, r.src_line): r.id for r in numbered.collect()} == expected
+
+
 def test_large_block_tables_are_not_broadcast(spark):
     rows = _rows(7)
     df = spark.createDataFrame(rows, "src_file string, src_line long, v string")

@@ -75,6 +75,27 @@ def test_repeats_and_duplicates(spark):
     assert rep == [("7", 4, 2, "a.csv", 1)]
     dup = [tuple(r) for r in diagnostics.exact_duplicate_records(scan).collect()]
     assert dup == [("a.csv", 1, "7", 3)]
+    unnamed = scan.withColumn("id", F.lit(None).cast("string"))
+    assert [tuple(r) for r in diagnostics.repeated_source_ids(unnamed).collect()] == [(None, 5, 2, "a.csv", 1)]
+
+
+def test_preview_has_five_silver_rows(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    silver = set(map(tuple, jobs.silver_listings(spark, folder).collect()))
+    rows = list(map(tuple, jobs.preview_rows(spark, folder).collect()))
+    assert len(set(rows)) == 5 and silver.issuperset(rows)
+
+
+def test_a_failing_gate_leaves_stored_gold(spark, data_root, scratch):
+    from lodgelake.plans.refresh import Lake, quality_gated_refresh
+    from lodgelake.sources.layers import read_layer, write_layer
+    lake = Lake(f"{scratch}/lake")
+    stored = lake.gold("gold_price_by_neighbourhood_roomtype")
+    write_layer(spark.range(3), stored)
+    rules = spark.createDataFrame([("price", "double", -1.0, None, None)], RULES)
+    verdict = quality_gated_refresh(spark, f"{data_root}/sf0.001/listings_raw.parquet", rules, lake).first()
+    assert tuple(verdict) == (False, ["price"])
+    assert read_layer(spark, stored).count() == 3
 
 
 def _rank_ok(values, got, p):
@@ -172,15 +193,11 @@ def test_imputation_laws_on_odd_rows(spark, data_root):
     assert rows.where(F.col("imputed")).count() > 0
 
 
-def test_candidate_filter_and_fallback_agree(spark, data_root):
+def test_candidate_filter_keeps_repeated_keys(spark, data_root):
     from lodgelake.plans.diagnostics import _candidates_only
     scan = scan_listings_table(spark, f"{data_root}/odd/listings_raw.parquet")
     key = F.xxhash64(*[F.col(c) for c in ("id", "name", "price")])
     filtered = _candidates_only(scan, key)
-    everything = _candidates_only(scan, key, max_keys=0)
-    assert everything.count() == scan.count()
-    plan = filtered._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert 0 < filtered.count() < scan.count()
     assert sorted(map(tuple, diagnostics.exact_duplicate_records(scan).collect())) == \
         sorted(map(tuple, diagnostics.exact_duplicate_records(scan.repartition(5)).collect()))

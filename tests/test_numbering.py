@@ -69,7 +69,7 @@ def test_numbering_never_moves_rows_to_one_partition(spark, seed):
 
 
 def test_dense_positions_need_no_shuffle_of_rows(spark):
-    df = spark.range(1, 5001).selectExpr("concat('f', id * 0) AS src_file", "id AS src_line", "id * 2 AS v")
+    df = spark.range(1, 5001).selectExpr("concat('f', id % 1) AS src_file", "id AS src_line", "id * 2 AS v")
     numbered = sequential_ids(df, "src_line", "src_file", block_rows=1000)
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Window" not in plan.split("BroadcastExchange")[0]

@@ -23,6 +23,8 @@ from lodgelake.session import shared_folder
 
 # So many repeated grams, 8 bytes each, are sent to every task; more of them are joined to the texts instead.
 MAX_BROADCAST_GRAMS = 12_000_000
+# Grams are counted by the upper 48 bits of their hashes, which shuffle smaller; the few that meet by chance only add candidates.
+COUNTED_BITS = -(1 << 16)
 RUNS = "array<struct<start:int,end:int>>"
 
 
@@ -67,6 +69,10 @@ def window_runs(units: Units, width: int, gram: int) -> WindowRuns:
     return WindowRuns(least[first], first, last, np.searchsorted(units.starts, first, "right") - 1)
 
 
+def counted(grams: np.ndarray) -> np.ndarray:
+    return grams & np.int64(COUNTED_BITS).view(np.uint64)
+
+
 def smallest_in_group(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For every entry, the smallest value among the entries with its key."""
     order = np.argsort(keys, kind="stable")
@@ -106,7 +112,7 @@ def repeated_grams(texts: DataFrame, units: Callable[[Block], Units], width: int
             if not len(runs.gram):
                 continue
             order = np.argsort(runs.gram)
-            found, ids = runs.gram[order], row_ids(block)[runs.doc[order]]
+            found, ids = counted(runs.gram[order]), row_ids(block)[runs.doc[order]]
             starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
             several = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
             yield pa.RecordBatch.from_arrays([pa.array(found[starts].view(np.int64)), pa.array(several)], ["gram", "several"])
@@ -133,8 +139,9 @@ def with_candidates(texts: DataFrame, units: Callable[[Block], Units], width: in
 
         def look_up(block: Block, found: Units) -> WindowRuns:
             runs, known = window_runs(found, width, gram), sent.value
-            at = np.searchsorted(known, runs.gram)
-            return runs[known[np.minimum(at, len(known) - 1)] == runs.gram] if len(known) else runs[:0]
+            wanted = counted(runs.gram)
+            at = np.searchsorted(known, wanted)
+            return runs[known[np.minimum(at, len(known) - 1)] == wanted] if len(known) else runs[:0]
 
         return texts, look_up
 
@@ -148,7 +155,8 @@ def with_candidates(texts: DataFrame, units: Callable[[Block], Units], width: in
                  block.rows.column("text_key").take(pa.array(runs.doc)), pa.array((runs.first - offset).astype(np.int32)),
                  pa.array((runs.last - offset).astype(np.int32))], ["gram", "row_id", "text_key", "start", "end"])
 
-    placed = texts.mapInArrow(place, "gram long, row_id long, text_key int, start int, end int").join(repeated, "gram")
+    placed = texts.mapInArrow(place, "gram long, row_id long, text_key int, start int, end int").join(
+        repeated.withColumnRenamed("gram", "repeated"), F.col("gram").bitwiseAND(COUNTED_BITS) == F.col("repeated"))
     runs = placed.groupBy("row_id", "text_key").agg(F.collect_set(F.struct("start", "end", "gram")).alias("runs"))
 
     def read(block: Block, found: Units) -> WindowRuns:

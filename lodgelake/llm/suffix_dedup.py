@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -47,7 +48,7 @@ BUCKETS = 4096
 # One text in so many is looked at to place the splitters, which only balance the buckets.
 SAMPLED_ONE_IN = 100
 TOP_BIT = np.uint64(1 << 63)  # flipped, unsigned numbers sort as signed ones
-SUFFIXES = "bucket int, leading long, row_id long, text_key int, start int, end int, bytes binary"
+SUFFIXES = "bucket int, leading long, row_id long, text_key int, start int, settled int, bytes binary"
 
 
 def byte_units(block: Block) -> Units:
@@ -97,7 +98,8 @@ def suffix_keys(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
 def _suffixes(texts: DataFrame, width: int, gram: int) -> DataFrame:
     """Runs of neighbouring suffixes that may repeat, with their bytes and the leading bytes they meet by.
 
-    A run without bytes is settled: an earlier document of the same block has it.
+    A run without bytes is settled: an earlier document of the same block has
+    it. Only such a run gives its number of suffixes; the others' follow from their bytes.
     """
     splitters = _splitters(texts, width, gram)
     texts, candidates = with_candidates(texts, byte_units, width, gram)
@@ -118,16 +120,18 @@ def _suffixes(texts: DataFrame, width: int, gram: int) -> DataFrame:
             last = np.r_[first[1:], len(starts)] - 1
             a, b, settled, run = starts[first], starts[last] + 1, known[first], run[first]
             leading = _leading(block.data, mix(rolling.windows(gram)), runs.gram[run], a, width - gram + 1)
-            leading = np.where(settled, mix(a.astype(np.uint64)), leading)
             data, doc = block.data.tobytes(), runs.doc[run]
             strings = [None if s else data[x:y] for x, y, s in zip(a.tolist(), (b + width - 1).tolist(), settled.tolist(), strict=True)]
             offset, leading = block.starts[doc], (leading ^ TOP_BIT).view(np.int64)
-            bucket = np.searchsorted(splitters, leading, "right").astype(np.int32)
+            # Settled runs have nothing to meet, so they are dealt out evenly.
+            leading[settled] = 0
+            bucket = np.where(settled, a % BUCKETS, np.searchsorted(splitters, leading, "right")).astype(np.int32)
+            length = np.where(settled, b - a, 0).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket), pa.array(leading), pa.array(ids[doc]),
                  block.rows.column("text_key").take(pa.array(doc)), pa.array((a - offset).astype(np.int32)),
-                 pa.array((b - offset).astype(np.int32)), pa.array(strings, pa.binary())],
-                ["bucket", "leading", "row_id", "text_key", "start", "end", "bytes"])
+                 pa.array(length), pa.array(strings, pa.binary())],
+                ["bucket", "leading", "row_id", "text_key", "start", "settled", "bytes"])
 
     return texts.mapInArrow(find, SUFFIXES)
 
@@ -185,7 +189,8 @@ def repeated_strings(texts: DataFrame, width: int, gram: int) -> DataFrame:
             table = table.combine_chunks()
             strings = table.column("bytes").combine_chunks()
             settled = np.asarray(strings.is_null())
-            ids, start, end = (np.asarray(table.column(c)) for c in ("row_id", "start", "end"))
+            ids, start, sizes = (np.asarray(table.column(c)) for c in ("row_id", "start", "settled"))
+            end = start + np.where(settled, sizes, np.asarray(pc.binary_length(strings).fill_null(0)) - width + 1)
             # A whole run that an earlier document has needs no closer look.
             same = np.asarray(strings.dictionary_encode().indices.fill_null(-1))
             settled |= ~settled & (ids > smallest_in_group(same, ids))

@@ -28,6 +28,9 @@ from lodgelake.session import shared_folder
 GROUP_SETS = 1000
 GUIDE_SETS = 48
 CLASS_GROWTH = 1.25
+# One text in so many is searched for n-grams that many texts share.
+SAMPLED_ONE_IN = 8
+MAX_FREQUENT = 1_000_000
 
 
 def shingle_sets(block: Block, n: int) -> Iterator[np.ndarray]:
@@ -50,31 +53,49 @@ def set_key(grams: np.ndarray) -> int:
     return int((mix(grams ^ np.uint64(0xA5A5A5A5)).sum(dtype=np.uint64) + np.uint64(len(grams))).view(np.int64))
 
 
-def stretch_keys(grams: np.ndarray, min_percent: int) -> np.ndarray:
+def stretch_keys(grams: np.ndarray, min_percent: int, frequent: np.ndarray) -> np.ndarray:
     """Hashes of the stretches on one of which any set similar enough agrees.
 
-    Sizes fall into classes; a set takes part in each class in which a similar
-    set at least as large may lie. In a class where similar sets differ by at most d n-grams,
-    the order is cut into more than d stretches. Empty stretches are left out
-    unless a set has so many that they could be all that agree.
+    Many unlike texts share the `frequent` n-grams (sorted), so those are left
+    out, unless the rest of a set fills too few stretches to be sure of one.
+    """
+    at = np.minimum(np.searchsorted(frequent, grams), max(len(frequent) - 1, 0))
+    rare = grams[frequent[at] != grams] if len(frequent) else grams
+    keys = []
+    for number, parts, differ in _classes(len(grams), min_percent):
+        found, filled = _stretches(rare, parts, 2 * number)
+        keys.append(found[filled])
+        if filled.sum() <= differ:
+            found, filled = _stretches(grams, parts, 2 * number + 1)
+            keys.append(found if filled.sum() <= differ else found[filled])
+    return np.concatenate(keys) if keys else grams[:0]
+
+
+def _classes(size: int, min_percent: int) -> Iterator[tuple[int, int, int]]:
+    """The size classes a set takes part in: number, stretches, and in how many n-grams a similar set may differ.
+
+    A set takes part in each class in which a similar set at least as large may
+    lie. In a class where similar sets differ by at most d n-grams, the order is
+    cut into more than d stretches.
     """
-    size, keys = len(grams), []
-    sums = np.r_[np.uint64(0), np.cumsum(mix(grams ^ np.uint64(0x3C3C3C3C)), dtype=np.uint64)]
     for number in count():
         low, high = largest_size(number - 1) + 1, largest_size(number)
         if low * min_percent > size * 100:
             break
-        differ = 2 * high * (100 - min_percent) // (100 + min_percent)
-        if high < size or not differ:
+        most = 2 * high * (100 - min_percent) // (100 + min_percent)
+        if high < size or not most:
             continue
-        parts = differ + differ // 10 + 3
-        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
-        cuts = np.r_[0, np.searchsorted(grams, edges), size]
-        place = np.arange(parts, dtype=np.uint64) + np.uint64(number << 40)
-        found = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place))
-        filled = cuts[1:] > cuts[:-1]
-        keys.append(found if parts - filled.sum() >= parts - differ else found[filled])
-    return np.concatenate(keys) if keys else grams[:0]
+        other = min(high, size * 100 // min_percent)
+        yield number, most + most // 10 + 3, (size + other) * (100 - min_percent) // (100 + min_percent)
+
+
+def _stretches(grams: np.ndarray, parts: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each of the equal stretches that the global order is cut into, and which of them hold n-grams."""
+    sums = np.r_[np.uint64(0), np.cumsum(mix(grams ^ np.uint64(0x3C3C3C3C)), dtype=np.uint64)]
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+    cuts = np.r_[0, np.searchsorted(grams, edges), len(grams)]
+    place = np.arange(parts, dtype=np.uint64) + np.uint64(salt << 40)
+    return mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(place)), cuts[1:] > cuts[:-1]
 
 
 def largest_size(number: int) -> int:
@@ -173,12 +194,32 @@ def _links(sets: DataFrame, min_percent: int) -> DataFrame:
     return sets.groupBy("group", "part").applyInArrow(join, "a long, b long")
 
 
+def frequent_grams(texts: DataFrame, n: int) -> np.ndarray:
+    """N-grams that different texts of a sample share, the most frequent MAX_FREQUENT at most, sorted.
+
+    They only save comparisons; which ones are found never changes a result.
+    """
+    def grams(batches):
+        for block in blocks(batches):
+            sets = list(shingle_sets(block, n))
+            keys = block.rows.column("text_key").take(pa.array(np.repeat(np.arange(len(sets)), list(map(len, sets)))))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), keys], ["gram", "text_key"])
+
+    few = texts.where(F.abs(F.xxhash64("text_key")) % SAMPLED_ONE_IN == 0)
+    shared = (few.mapInArrow(grams, "gram long, text_key int").groupBy("gram")
+              .agg(F.count("*").alias("n"), F.min("text_key").alias("first"), F.max("text_key").alias("last"))
+              .where("first != last").orderBy(F.desc("n"), "gram").limit(MAX_FREQUENT).select("gram"))
+    return np.sort(shared.toArrow().column(0).to_numpy().view(np.uint64))
+
+
 def _set_links(texts: DataFrame, sets: DataFrame, n: int, min_percent: int) -> DataFrame:
     """Links between different sets that are similar enough, sufficient to connect all that are."""
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_grams(texts, n))
+
     def keys(batches):
         for block in blocks(batches):
             own = {set_key(g): g for g in shingle_sets(block, n) if len(g)}
-            found = [stretch_keys(g, min_percent) for g in own.values()]
+            found = [stretch_keys(g, min_percent, frequent.value) for g in own.values()]
             if found:
                 names = np.repeat(np.array(list(own), np.int64), [len(f) for f in found])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(names)], ["stretch", "set_key"])

@@ -106,6 +106,28 @@ def gold_cost_benefit_ranking(spark: SparkSession, tables_dir: str) -> DataFrame
     return _stored_gold(spark, ranking, GOLD_COST_BENEFIT).orderBy(*gold.cost_benefit_order())
 
 
+def gold_price_trend_by_review_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices per neighbourhood and month of the last review, stored and read back."""
+    path = _lake(spark, "price-trend").gold("gold_price_trend_by_review_month")
+    write_layer(gold.gold_price_trend(_silver(spark, tables_dir)), path)
+    return read_layer(spark, path)
+
+
+def gold_refresh_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the full export changes in a stored gold price table that was built from the sample extract.
+
+    The comparison is stored before the current table replaces the previous one.
+    """
+    lake = _lake(spark, "price-changes")
+    sample = silver_of(scan_listings_table(spark, f"{tables_dir}/listings_sample.parquet"))
+    write_gold(gold.gold_price(sample), lake, GOLD_PRICE)
+    current = gold.gold_price(_silver(spark, tables_dir)).checkpoint()
+    changes = lake.gold("gold_refresh_diff")
+    write_layer(gold.price_changes(read_layer(spark, lake.gold(GOLD_PRICE)), current), changes)
+    write_gold(current, lake, GOLD_PRICE)
+    return read_layer(spark, changes)
+
+
 def refresh_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh raw -> bronze -> silver -> gold; rows per stored layer."""
     return refresh(spark, _raw_path(tables_dir), _lake(spark, "refresh"))

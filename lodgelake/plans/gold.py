@@ -58,6 +58,37 @@ def gold_reviews(silver: DataFrame) -> DataFrame:
     return _shape(out, GOLD_REVIEWS)
 
 
+def gold_price_trend(silver: DataFrame) -> DataFrame:
+    """Per neighbourhood and month of the last review, over priced rows: listings_count, avg and p50 price.
+
+    Listings without a review date form a group of their own, with a NULL month.
+    """
+    months = silver.withColumn("review_month", F.trunc("last_review", "month"))
+    return exact_percentiles(months, ["neighbourhood", "review_month"], "price", [0.5], ["p50_price"],
+                             count_name="listings_count", mean_name="avg_price")
+
+
+def price_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """What differs between two gold price tables, per group found in either.
+
+    `change` is 'added', 'removed' or 'kept'. NULL neighbourhoods match. The
+    ratio is NULL where a median is missing or the previous one is 0.
+    """
+    sides = previous.withColumn("_now", F.lit(False)).unionByName(current.withColumn("_now", F.lit(True)))
+
+    def pick(now: bool, column: str):
+        return F.max(F.when(F.col("_now") == now, F.col(column)))
+
+    both = sides.groupBy(*K).agg(
+        pick(False, "listings_count").alias("previous_count"), pick(True, "listings_count").alias("current_count"),
+        pick(False, "p50_price").alias("previous_p50_price"), pick(True, "p50_price").alias("current_p50_price"))
+    change = (F.when(F.col("previous_count").isNull(), "added")
+               .when(F.col("current_count").isNull(), "removed").otherwise("kept"))
+    ratio = F.when(F.col("previous_p50_price") != 0, F.col("current_p50_price") / F.col("previous_p50_price"))
+    return both.select(*K, change.alias("change"), "previous_count", "current_count",
+                       "previous_p50_price", "current_p50_price", ratio.alias("p50_ratio"))
+
+
 def listings_by_group(silver: DataFrame) -> DataFrame:
     """All silver rows counted per group, priced or not."""
     return silver.groupBy(*K).agg(F.count(F.lit(1)).alias("listings_count"))

@@ -287,3 +287,25 @@ SELECT d.src_file, CAST(count(*) AS BIGINT) AS records, l.latest_scrape,
        CAST(count(*) FILTER (WHERE d.day < l.latest_scrape - INTERVAL 3 DAY) AS BIGINT) AS late_records,
        count(*) FILTER (WHERE d.day < l.latest_scrape - INTERVAL 3 DAY) / count(*) AS late_share
 FROM days d JOIN latest l ON d.src_file = l.src_file GROUP BY d.src_file, l.latest_scrape"""
+
+GOLD_PRICE_TREND_SQL = f"""{_WITH_SILVER}
+SELECT neighbourhood, CAST(date_trunc('month', last_review) AS DATE) AS review_month,
+       CAST(count(*) AS BIGINT) AS listings_count, avg(price) AS avg_price, quantile_cont(price, 0.5) AS p50_price
+FROM silver WHERE price IS NOT NULL GROUP BY ALL"""
+
+GOLD_REFRESH_DIFF_SQL = f"""WITH previous AS (
+  WITH {scan_cte("listings_sample")},
+  {silver_ctes()}
+  {_GOLD_PRICE_BODY.format(src="silver")}),
+current AS (
+  WITH {scan_cte()},
+  {silver_ctes()}
+  {_GOLD_PRICE_BODY.format(src="silver")})
+SELECT coalesce(p.neighbourhood, c.neighbourhood) AS neighbourhood,
+       coalesce(p.room_type_simulated, c.room_type_simulated) AS room_type_simulated,
+       CASE WHEN p.listings_count IS NULL THEN 'added' WHEN c.listings_count IS NULL THEN 'removed' ELSE 'kept' END AS change,
+       p.listings_count AS previous_count, c.listings_count AS current_count,
+       p.p50_price AS previous_p50_price, c.p50_price AS current_p50_price,
+       CASE WHEN p.p50_price <> 0 THEN c.p50_price / p.p50_price END AS p50_ratio
+FROM previous p FULL JOIN current c ON p.neighbourhood IS NOT DISTINCT FROM c.neighbourhood
+                                   AND p.room_type_simulated = c.room_type_simulated"""

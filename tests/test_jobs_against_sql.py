@@ -43,6 +43,8 @@ PAIRS = [
     (jobs.ingest_with_fallback, R.SCAN_RAW_LISTINGS_SQL),
     (jobs.host_concentration, R.HOST_CONCENTRATION_SQL),
     (jobs.scrape_freshness, R.SCRAPE_FRESHNESS_SQL),
+    (jobs.gold_price_trend_by_review_month, R.GOLD_PRICE_TREND_SQL),
+    (jobs.gold_refresh_diff, R.GOLD_REFRESH_DIFF_SQL),
 ]
 ORDERED = [
     (jobs.gold_cost_benefit_ranking, R.GOLD_COST_BENEFIT_SQL),
@@ -64,7 +66,7 @@ def test_ordered_job_matches_sql(spark, data_root, job, sql, variant):
     assert_same_as_sql(job(spark, folder), sql, table_paths(folder), ordered=True)
 
 
-ODD = [jobs.host_concentration, jobs.scrape_freshness, jobs.silver_listings, jobs.gold_price_by_neighbourhood_roomtype, jobs.repeated_source_ids,
+ODD = [jobs.gold_price_trend_by_review_month, jobs.gold_refresh_diff, jobs.host_concentration, jobs.scrape_freshness, jobs.silver_listings, jobs.gold_price_by_neighbourhood_roomtype, jobs.repeated_source_ids,
        jobs.exact_duplicate_records, jobs.neighbourhood_spelling_variants, jobs.raw_null_profile]
 
 

@@ -5,7 +5,8 @@ are similar enough differ in so few n-grams that, when the order is cut into a
 few more stretches than that, they agree on a whole stretch. Texts that share
 a stretch are brought together, each group's sets are stored in a prefix tree,
 and a set is compared with a whole subtree at once until too little is left to
-reach the threshold.
+reach the threshold. Large groups are split; what stays unlinked there is
+compared with the rest of its group block by block.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -24,8 +25,9 @@ from lodgelake.llm.text import Block, RollingHash, blocks, keyed_texts, lower_as
 from lodgelake.operators.relational import bounded_broadcast_join
 from lodgelake.session import shared_folder
 
-# Sets of one group that a task compares at once; larger groups are split, with some sets common to all parts.
+# Sets of one group, and n-grams in them, that a task compares at once; larger groups are split, with some sets common to all parts.
 GROUP_SETS = 1000
+GROUP_GRAMS = 4_000_000
 GUIDE_SETS = 48
 CLASS_GROWTH = 1.25
 # One text in so many is searched for n-grams that many texts share.
@@ -182,18 +184,57 @@ class PrefixTree:
 def _links(sets: DataFrame, min_percent: int) -> DataFrame:
     """Links (a, b) that connect what is similar within each group and part; `sets` has group, part, set_key, grams."""
     def join(table: pa.Table) -> pa.Table:
-        tree, keys, seen = PrefixTree(min_percent), [], set()
-        for key, grams in zip(table.column("set_key").to_pylist(), table.column("grams"), strict=True):
-            if key not in seen:
-                seen.add(key)
-                keys.append(key)
-                tree.add(np.frombuffer(grams.as_buffer(), np.uint64))
+        tree, keys = PrefixTree(min_percent), table.column("set_key").to_pylist()
+        for grams in table.column("grams"):
+            tree.add(np.frombuffer(grams.as_buffer(), np.uint64))
         linked = [(key, keys[tree.group_of(i)]) for i, key in enumerate(keys) if tree.group_of(i) != i]
         return pa.table({"a": pa.array([x[0] for x in linked], pa.int64()), "b": pa.array([x[1] for x in linked], pa.int64())})
 
     return sets.groupBy("group", "part").applyInArrow(join, "a long, b long")
 
 
+def similar_sets(asking: list[np.ndarray], others: list[np.ndarray], min_percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs (asking, other) that connect every asking set with all others similar to it."""
+    order = np.argsort([len(g) for g in others], kind="stable")
+    sizes = np.array([len(others[i]) for i in order], np.int64)
+    starts = np.r_[0, np.cumsum(sizes)]
+    grams, places = np.unique(np.concatenate([others[i] for i in order]), return_inverse=True)
+    marked, piece = np.zeros(len(grams), np.int32), np.arange(len(others))
+    for number, own in enumerate(asking):
+        low, high = np.searchsorted(sizes * 100, len(own) * min_percent), np.searchsorted(sizes * min_percent, len(own) * 100, "right")
+        if low >= high:
+            continue
+        at = np.searchsorted(grams, own)
+        at = at[grams[np.minimum(at, len(grams) - 1)] == own]
+        marked[at] = 1
+        common = np.add.reduceat(marked[places[starts[low]:starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+        marked[at] = 0
+        similar = common * 100 >= min_percent * (len(own) + sizes[low:high] - common)
+        # Others that an earlier pair connects need one link together.
+        found = np.unique(piece[low:high][similar])
+        yield from ((number, int(order[i])) for i in found)
+        if len(found) > 1:
+            piece[np.isin(piece, found)] = found[0]
+
+
+def _stray_links(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) between the sets that are `asking` and the others of each group and part."""
+    def join(table: pa.Table) -> pa.Table:
+        asking, keys = table.column("asking").to_numpy(), table.column("set_key").to_numpy()
+        grams = [np.frombuffer(g.as_buffer(), np.uint64) for g in table.column("grams")]
+        left, right = np.flatnonzero(asking), np.flatnonzero(~asking)
+        pairs = similar_sets([grams[i] for i in left], [grams[i] for i in right], min_percent) if len(right) else ()
+        a, b = np.array(list(pairs), np.int64).reshape(-1, 2).T
+        return pa.table({"a": keys[left[a]], "b": keys[right[b]]})
+
+    return sets.groupBy("group", "part").applyInArrow(join, "a long, b long")
+
+
+def _n_blocks() -> Column:
+    """How many blocks of bounded size the sets of a group fill."""
+    return F.ceil(F.greatest(F.count("*") / GROUP_SETS, F.sum("size") / GROUP_GRAMS)).cast("int")
+
+
 def frequent_grams(texts: DataFrame, n: int) -> np.ndarray:
     """N-grams that different texts of a sample share, the most frequent MAX_FREQUENT at most, sorted.
 
@@ -229,9 +270,10 @@ def _set_links(texts: DataFrame, sets: DataFrame, n: int, min_percent: int) -> D
               .select("set_key", F.min("set_key").over(same).alias("first"), F.max("set_key").over(same).alias("last"))
               .where("first != last").select("set_key", "first").distinct())
     groups = connected_components(shared, "set_key", "first").withColumnsRenamed({"node": "set_key", "component": "group"}).checkpoint()
-    parts = groups.groupBy("group").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("parts"))
-    one = sets.groupBy("set_key").agg(F.min(F.struct("row_id", "text_key")).alias("row"))
-    wanted = groups.join(parts, "group").join(one, "set_key").select("row.*", "group", "parts")
+    one = sets.groupBy("set_key").agg(F.min(F.struct("row_id", "text_key")).alias("row"), F.min("n_shingles").alias("size"))
+    members = groups.join(one, "set_key").checkpoint()
+    parts = members.groupBy("group").agg(_n_blocks().alias("parts"))
+    members = members.join(parts, "group").select("row.*", "set_key", "size", "group", "parts").checkpoint()
 
     def read(batches):
         for block in blocks(batches):
@@ -240,29 +282,41 @@ def _set_links(texts: DataFrame, sets: DataFrame, n: int, min_percent: int) -> D
                 [block.rows.column("group"), block.rows.column("parts"), pa.array([set_key(g) for g in grams], pa.int64()),
                  pa.array([g.tobytes() for g in grams], pa.binary())], ["group", "parts", "set_key", "grams"])
 
-    found = bounded_broadcast_join(texts, wanted, ["row_id", "text_key"]).mapInArrow(
-        read, "group long, parts int, set_key long, grams binary")
+    def with_grams(wanted: DataFrame) -> DataFrame:
+        wanted = wanted.select("row_id", "text_key", "group", "parts")
+        found = bounded_broadcast_join(texts, wanted, ["row_id", "text_key"]).mapInArrow(
+            read, "group long, parts int, set_key long, grams binary")
+        return found.dropDuplicates(["set_key"])  # repeated rows have the same keys
+
     # Sets that guide a split group are in all of its parts, so that parts that belong together connect.
     spread = F.abs(F.xxhash64("set_key"))
-    own_part = F.array((spread % F.col("parts")).cast("int"))
+    own_part = (spread % F.col("parts")).cast("int")
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     guides = (F.col("parts") > 1) & (F.shiftright(spread, 20) % (F.col("parts") * GROUP_SETS) < GUIDE_SETS)
-    placed = found.withColumn("part", F.explode(F.when(guides, every_part).otherwise(own_part)))
+    placed = with_grams(members).withColumn("part", F.explode(F.when(guides, every_part).otherwise(F.array(own_part))))
     links = _links(placed, min_percent).checkpoint()
-    split = groups.join(parts.where("parts > 1"), "group").checkpoint()
+    split = members.where("parts > 1")
     if split.isEmpty():
         return links
-    # Similar sets may still lie in different parts: all but the largest connected piece meet every part.
+    # Similar sets may still lie in different parts: all but the largest connected piece meet every set of the group.
     pieces = connected_components(links, "a", "b").withColumnsRenamed({"node": "set_key"})
     pieces = split.join(pieces, "set_key", "left").withColumn("piece", F.coalesce("component", "set_key"))
     sizes = pieces.groupBy("group", "piece").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("group").agg(F.max(F.struct("n", "piece"))["piece"].alias("largest"))
-    strays = pieces.join(largest, "group").where("piece != largest").select("set_key", F.lit(True).alias("stray")).checkpoint()
+    strays = pieces.join(largest, "group").where("piece != largest").select("group", "set_key", "size").checkpoint()
     if strays.isEmpty():
         return links
-    again = found.where("parts > 1").join(strays, "set_key", "left")
-    again = again.withColumn("part", F.explode(F.when(F.col("stray"), every_part).otherwise(own_part)))
-    return links.unionByName(_links(again, min_percent)).checkpoint()
+    # A task has one block of strays and one of all sets. A stray is among the latter only for its own and later blocks of strays.
+    stray_parts = strays.groupBy("group").agg(_n_blocks().alias("stray_parts"))
+    again = bounded_broadcast_join(with_grams(split), stray_parts, "group")
+    again = again.join(strays.select("set_key", F.lit(True).alias("stray")), "set_key", "left")
+    own_block = F.when(F.col("stray"), (spread % F.col("stray_parts")).cast("int"))
+    asked = F.transform(F.sequence(F.coalesce(own_block, F.lit(0)), F.col("stray_parts") - 1),
+                        lambda block: F.struct((block.cast("long") * F.col("parts") + own_part).alias("part"), F.lit(False).alias("asking")))
+    asks = F.transform(every_part, lambda part: F.struct((own_block.cast("long") * F.col("parts") + part).alias("part"), F.lit(True).alias("asking")))
+    cells = F.explode(F.when(F.col("stray"), F.concat(asked, asks)).otherwise(asked)).alias("cell")
+    again = again.select("group", "set_key", "grams", cells).select("group", "set_key", "grams", "cell.*")
+    return links.unionByName(_stray_links(again, min_percent)).checkpoint()
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, min_percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

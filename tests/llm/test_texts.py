@@ -90,6 +90,28 @@ def test_near_duplicates_form_the_groups_of_all_pairs(spark, monkeypatch, n, per
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group_of[i]) for i, s in sets.items()}
 
 
+def test_tasks_hold_a_bounded_part_of_a_group_of_unlike_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_SETS", 20)
+    monkeypatch.setattr(near_duplicates, "GUIDE_SETS", 2)
+    template, held = prose(20, 200).split(), []
+    texts = []
+    for i in range(240):  # one template, each filled in differently: alike, but under the threshold
+        filled = [*template[:100], *prose(1000 + i, 60).split(), *template[100:]]
+        texts.append((i, " ".join(filled)))
+    texts += [(1000 + i, text + " more") for i, text in texts[:3]] + [(None, texts[5][1])] * 100
+    applied = type(texts_frame := spark.createDataFrame(texts, "doc_id long, text string")).groupBy
+
+    def watched(frame, *keys):
+        if "grams" in frame.columns:
+            held.append(applied(frame, *keys).count().agg(F.max("count")).first()[0])
+        return applied(frame, *keys)
+
+    monkeypatch.setattr(type(texts_frame), "groupBy", watched)
+    found = near_duplicates.near_duplicates(texts_frame, 5, 80).where("doc_id != component_id").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1000, 0), (1001, 1), (1002, 2)]
+    assert len(held) == 2 and max(held) <= 80
+
+
 def test_packed_pieces_hold_every_token_once_in_full_sequences(docs):
     path = f"{TOKENIZERS}/byte_bpe_50k.json"
     rows = docs.withColumn("text", F.concat("text", F.lit(" <|endoftext|> it's 12  ok\n")))

@@ -10,7 +10,7 @@ so every task continues the round where it stands, whatever other tasks do.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
@@ -105,11 +105,11 @@ def cut(mixture: Mixture, queue: int, first: int, n_tokens: int, length: int) ->
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
     """One row per document: its ids as little-endian 32-bit numbers, and its place in this task's queue."""
     def encode(batches):
-        encoding, part, queued = fast_encoding(tokenizer_path), TaskContext.get().partitionId(), {}
+        ids_of, part, queued = fast_encoder(tokenizer_path), TaskContext.get().partitionId(), {}
         for block in blocks(batches):
             queues, rows = block.rows.column("queue").to_pylist(), []
             for queue, text in zip(queues, block.rows.column("text").to_pylist(), strict=True):
-                ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4").tobytes()
+                ids = np.array([*ids_of(text), end_id], "<u4").tobytes()
                 n = len(ids) // TOKEN_BYTES
                 rows.append((part, queued.get(queue, 0), n, ids))
                 queued[queue] = queued.get(queue, 0) + n
@@ -129,8 +129,12 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, tex
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def fast_encoding(tokenizer_path: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer file for a faster library, which gives the same ids."""
+def fast_encoder(tokenizer_path: str) -> Callable[[str], list[int]]:
+    """The ids of a text by a byte-level BPE tokenizer file, from a faster library that gives the same ids.
+
+    That library refuses texts with about a million white-space characters in
+    a row; the tokenizer itself encodes those.
+    """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
     # The file writes every byte as a printable character: itself, or one of those from 256 on.
@@ -138,7 +142,15 @@ def fast_encoding(tokenizer_path: str) -> tiktoken.Encoding:
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in piece): i for piece, i in tokenizer.get_vocab().items() if piece not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def ids_of(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return ids_of
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, weights: Mapping[str, float] | None = None,

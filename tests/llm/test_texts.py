@@ -133,6 +133,13 @@ def test_packed_pieces_hold_every_token_once_in_full_sequences(docs):
             assert [t for _, part in sorted(by_doc[doc_id]) for t in part] == list(ids)
 
 
+def test_texts_with_millions_of_spaces_are_packed(spark):
+    path, text = f"{TOKENIZERS}/byte_bpe_50k.json", "a" + " " * 2_000_000 + "b <|endoftext|>"
+    pieces = packing.pack(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string"), path).collect()
+    ids = [t for p in sorted(pieces, key=lambda p: p.start) for t in memoryview(p.ids).cast("I")]
+    assert ids == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_windows_keep_the_target_mixture():
     import numpy as np
 

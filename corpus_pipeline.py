@@ -30,9 +30,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents without a near-duplicate, and the one with the smallest id of every group.
 
     Two documents are near-duplicates when their five-word n-grams are 80 percent the same.
+    Every row is a document of its own, also when rows share an id: of equal
+    ids in a group one row stays, and a missing id ranks after every real one.
     """
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return bounded_broadcast_join(docs, others, "doc_id", "left_anti").select(docs.columns)
+    folder = new_run_folder(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id").checkpoint()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(rank)["_row"].alias("_row"))
+    others = groups.join(first, "_row", "left_anti").select("_row")
+    return bounded_broadcast_join(rows, others, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

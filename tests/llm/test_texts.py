@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lodgelake.llm import encoding, license_scan, near_duplicates, packing, quality, repeats, substring_dedup, suffix_dedup
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -112,6 +113,18 @@ def test_tasks_hold_a_bounded_part_of_a_group_of_unlike_texts(spark, monkeypatch
     assert len(held) == 2 and max(held) <= 80
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    first, second, third = prose(30, 100), prose(31, 100), prose(32, 100)
+    rows = [(1, first), (7, first + " end"), (7, "clean and unique"), (3, second), (3, second), (None, second + " end"),
+            (None, third), (None, third + " end"), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    thirds = [r for r in kept if (r[1] or "").startswith(third)]
+    assert len(thirds) == 1
+    assert ordered(r for r in kept if r not in thirds) == ordered(
+        [(1, first), (7, "clean and unique"), (3, second), (None, None), (8, "")])
+
+
 def test_packed_pieces_hold_every_token_once_in_full_sequences(docs):
     path = f"{TOKENIZERS}/byte_bpe_50k.json"
     rows = docs.withColumn("text", F.concat("text", F.lit(" <|endoftext|> it's 12  ok\n")))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,13 +17,25 @@ CANDIDATE_ROWS = 8192
 FOUND = "q_block int, q_row int, query_id long, vec_id long, score double"
 
 
-def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """`vec_id` and `vector` of the rows with an id and only finite components."""
+def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, *more: Column) -> DataFrame:
+    """`vec_id`, `vector` and `more` of the rows with an id and only finite components."""
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return (rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    return (rows.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"), *more)
             .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~odd))
 
 
+def of_one_length(vectors: DataFrame, multiple: int = 1) -> tuple[DataFrame, int]:
+    """The vectors filled up with zeros to the length of the longest, rounded up to a multiple, and that length."""
+    longest = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+    width = -(-longest // multiple) * multiple
+    return vectors.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))), width
+
+
+def matrix(column: pa.Array, width: int) -> np.ndarray:
+    """A list column whose entries all have `width` numbers."""
+    return np.asarray(column.flatten()).reshape(-1, width)
+
+
 def matrix_blocks(vectors: DataFrame, name: str, block_rows: int) -> DataFrame:
     """One row per block of about `block_rows` vectors: its number, ids and matrix, columns named after `name`.
 

@@ -247,7 +247,7 @@ def frequent_grams(texts: DataFrame, n: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), keys], ["gram", "text_key"])
 
     few = texts.where(F.abs(F.xxhash64("text_key")) % SAMPLED_ONE_IN == 0)
-    shared = (few.mapInArrow(grams, "gram long, text_key int").groupBy("gram")
+    shared = (few.mapInArrow(grams, "gram long, text_key long").groupBy("gram")
               .agg(F.count("*").alias("n"), F.min("text_key").alias("first"), F.max("text_key").alias("last"))
               .where("first != last").orderBy(F.desc("n"), "gram").limit(MAX_FREQUENT).select("gram"))
     return np.sort(shared.toArrow().column(0).to_numpy().view(np.uint64))
@@ -344,7 +344,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, min_percent: int = 80, id_col:
                  pa.array([set_key(g) if len(g) else None for g in grams], pa.int64()), pa.array(map(len, grams), pa.int64())],
                 ["row_id", "text_key", "set_key", "n_shingles"])
 
-    rows = texts.mapInArrow(measure, "row_id long, text_key int, set_key long, n_shingles long").checkpoint()
+    rows = texts.mapInArrow(measure, "row_id long, text_key long, set_key long, n_shingles long").checkpoint()
     sets = rows.where("set_key IS NOT NULL")
     pieces = connected_components(_set_links(texts, sets, n, min_percent), "a", "b").withColumnsRenamed({"node": "set_key"})
     ids = sets.groupBy("set_key").agg(F.min("row_id").alias("first_id")).join(pieces, "set_key", "left")

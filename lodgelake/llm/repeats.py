@@ -155,7 +155,7 @@ def with_candidates(texts: DataFrame, units: Callable[[Block], Units], width: in
                  block.rows.column("text_key").take(pa.array(runs.doc)), pa.array((runs.first - offset).astype(np.int32)),
                  pa.array((runs.last - offset).astype(np.int32))], ["gram", "row_id", "text_key", "start", "end"])
 
-    placed = texts.mapInArrow(place, "gram long, row_id long, text_key int, start int, end int").join(
+    placed = texts.mapInArrow(place, "gram long, row_id long, text_key long, start int, end int").join(
         repeated.withColumnRenamed("gram", "repeated"), F.col("gram").bitwiseAND(COUNTED_BITS) == F.col("repeated"))
     runs = placed.groupBy("row_id", "text_key").agg(F.collect_set(F.struct("start", "end", "gram")).alias("runs"))
 
@@ -195,7 +195,7 @@ def removal_spans(found: DataFrame, width: int) -> DataFrame:
             spans = pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), spans], ["row_id", "text_key", "spans"])
 
-    return runs.mapInArrow(merge, f"row_id long, text_key int, spans {RUNS}")
+    return runs.mapInArrow(merge, f"row_id long, text_key long, spans {RUNS}")
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ BUCKETS = 4096
 # One text in so many is looked at to place the splitters, which only balance the buckets.
 SAMPLED_ONE_IN = 100
 TOP_BIT = np.uint64(1 << 63)  # flipped, unsigned numbers sort as signed ones
-SUFFIXES = "bucket int, leading long, row_id long, text_key int, start int, settled int, bytes binary"
+SUFFIXES = "bucket int, leading long, row_id long, text_key long, start int, settled int, bytes binary"
 
 
 def byte_units(block: Block) -> Units:
@@ -226,7 +226,7 @@ def repeated_strings(texts: DataFrame, width: int, gram: int) -> DataFrame:
     # Within a bucket the smaller ids come first, so what a chunk hands on holds for all later rows.
     suffixes = _suffixes(texts, width, gram)
     buckets = suffixes.repartition("bucket").sortWithinPartitions("leading", "row_id")
-    return buckets.mapInArrow(compare, "row_id long, text_key int, start int, end int")
+    return buckets.mapInArrow(compare, "row_id long, text_key long, start int, end int")
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:

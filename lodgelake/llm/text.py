@@ -23,7 +23,7 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str, whole_rows: bool = False) -> DataFrame:
-    """`row_id` (never NULL), `text_key` (hash of the text) and `text` (never NULL); if asked, the whole `row` too.
+    """`row_id` (never NULL), `text_key` (64-bit hash of the text) and `text` (never NULL); if asked, the whole `row` too.
 
     The two keys name a row's result: rows that share id and text share it too,
     so repeated rows need no row numbers.
@@ -31,7 +31,7 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str, whole_rows: bool =
     text = F.coalesce(F.col(text_col), F.lit(""))
     row = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if whole_rows else []
     return docs.select(*row, F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("row_id"),
-                       F.hash(text).alias("text_key"), text.alias("text"))
+                       F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
 def original_id(column: str = "row_id") -> Column:

@@ -3,9 +3,9 @@
 Every job takes a SparkSession and a folder holding `listings_raw.parquet`
 (the raw export table), and where needed `listings_sample.parquet` (the
 versioned fallback extract) and `column_rules.parquet` (quality settings).
-Jobs that store layers write them below a new run folder inside the
-session's shared folder (see lodgelake.session) and return what was stored,
-read back.
+Jobs that store layers replace those of their last run, in a folder of their
+own inside the session's shared folder (see lodgelake.session), and return what
+was stored, read back.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from lodgelake.plans.schema import (
 )
 from lodgelake.plans.silver import imputed_listings, number_records, parse_typed_columns as parse
 from lodgelake.plans.silver import silver_listings as silver_of
-from lodgelake.session import new_run_folder
+from lodgelake.session import job_folder
 from lodgelake.sources.layers import read_layer, write_keyed_layer, write_layer
 from lodgelake.sources.raw import read_parquet, scan_listings_table, scan_with_fallback
 
@@ -55,7 +55,7 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lake(spark: SparkSession, name: str) -> Lake:
-    return Lake(new_run_folder(spark, name))
+    return Lake(job_folder(spark, name))
 
 
 def _stored_gold(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:

@@ -29,3 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below the shared folder for one run."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """The folder below the shared one where a job keeps its layers, the same for every run of a session."""
+    return f"{shared_folder(spark)}/layers/{name}"

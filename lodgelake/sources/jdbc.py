@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lodgelake.sources.raw import SourceUnavailableError, read_parquet
+from lodgelake.sources.layers import read_layer
+from lodgelake.sources.raw import SourceUnavailableError
 
 
 def publish_tables(
@@ -19,7 +20,7 @@ def publish_tables(
     num_partitions: int = 8,
     batch_size: int = 10000,
 ) -> DataFrame:
-    """Replace each database table `name` with the Parquet dataset at `tables[name]`.
+    """Replace each database table `name` with the layer stored at `tables[name]`.
 
     Every dataset is opened before any table is touched, so a missing gold
     table stops the publish with an error naming it and nothing is replaced.
@@ -32,7 +33,7 @@ def publish_tables(
     missing = []
     for name, path in tables.items():
         try:
-            opened[name] = read_parquet(spark, path)
+            opened[name] = read_layer(spark, path)
         except SourceUnavailableError:
             missing.append(f"{name} ({path})")
     if missing:

@@ -136,7 +136,7 @@ def test_missing_columns_fail_once_after_bronze(spark, scratch):
     _write(f"{scratch}/export", text)
     lake = Lake(f"{scratch}/lake")
     with pytest.raises(MissingColumnsError) as err:
-        refresh(spark, f"{scratch}/export", lake, scan=_csv_scan)
+        refresh(spark, f"{scratch}/export", lake, scan=_csv_scan, stage_by_stage=True)
     assert err.value.missing == ["room_type", "price"]
     assert read_layer(spark, lake.bronze).count() == 1
 

@@ -8,6 +8,8 @@ whole-stage code generation and never calls Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -96,3 +98,21 @@ def safe_date(c: Column | str) -> Column:
     t = strip_edges(c)
     return F.when(t.rlike(DATE) & ~t.startswith("0000"),
                   F.regexp_extract(t, DATE_PART, 1).try_cast("date"))
+
+
+def date_laid_out(c: Column | str, layout: str) -> Column:
+    """Text to DATE for texts such as `layout` says, for example 'DD/MM/YYYY'.
+
+    DD and MM stand for one or two digits, YYYY for four, and all else for
+    itself. A time of day is dropped. Days and months are never swapped to make
+    a date valid; whatever names no calendar day becomes NULL.
+    """
+    digits = {"DD": "([0-9]{1,2})", "MM": "([0-9]{1,2})", "YYYY": "([0-9]{4})"}
+    pieces = re.split("(DD|MM|YYYY)", layout)
+    order = [p for p in pieces if p in digits]
+    if sorted(order) != sorted(digits):
+        raise ValueError(f"a date layout has DD, MM and YYYY once each, not {layout!r}")
+    pattern = "^" + "".join(digits.get(p, re.escape(p)) for p in pieces) + "([ T][0-9:.]+)?$"
+    t = strip_edges(c)
+    iso = F.concat_ws("-", *[F.regexp_extract(t, pattern, order.index(p) + 1) for p in ("YYYY", "MM", "DD")])
+    return F.when(t.rlike(pattern) & ~iso.startswith("0000"), iso.try_cast("date"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgelake.operators.columns import column_presence, select_columns
 from lodgelake.operators.relational import key_order, top_k
-from lodgelake.plans import diagnostics, gold, market, quality
+from lodgelake.plans import current, diagnostics, gold, market, quality
 from lodgelake.plans.refresh import (
     Lake,
     quality_gated_refresh as gated_refresh,
@@ -64,6 +64,12 @@ def _stored_gold(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return read_layer(spark, lake.gold(table))
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    place = _lake(spark, name).layer(name)
+    write_layer(df, place)
+    return read_layer(spark, place)
+
+
 # Layers -------------------------------------------------------------------
 
 def scan_raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,6 +134,37 @@ def gold_refresh_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, changes)
 
 
+def neighbourhood_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per neighbourhood, its spellings merged, stored and read back."""
+    silver = diagnostics.with_one_spelling(silver_listings(spark, tables_dir))
+    return _stored(spark, gold.neighbourhood_profile(silver), "neighbourhood_profile")
+
+
+def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest record of every source listing, stored and read back."""
+    return _stored(spark, current.current_listings(_scan(spark, tables_dir)), "current_listings")
+
+
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past version of each source listing, stored and read back."""
+    return _stored(spark, current.listing_history(_scan(spark, tables_dir)), "listing_history")
+
+
+def proven_income_by_neighbourhood_roomtype(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What current listings earned at least in a year, per group, stored and read back."""
+    return _stored(spark, current.proven_income(_scan(spark, tables_dir)), "proven_income_by_neighbourhood_roomtype")
+
+
+def silver_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw value that silver lost or replaced, stored beside silver and read back."""
+    return _stored(spark, diagnostics.silver_audit_trail(read_parquet(spark, _raw_path(tables_dir))), "silver_audit_trail")
+
+
+def silver_with_extra_date_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver from an export that writes dates as DD/MM/YYYY too."""
+    return _stored(spark, silver_of(_scan(spark, tables_dir), date_layouts=["DD/MM/YYYY"]), "silver")
+
+
 def refresh_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh raw -> bronze -> silver -> gold; rows per stored layer."""
     return refresh(spark, _raw_path(tables_dir), _lake(spark, "refresh"))
@@ -223,8 +260,8 @@ def room_type_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Any five rows of the stored silver layer."""
-    return silver_listings(spark, tables_dir).limit(5)
+    """Any five silver rows, for which no more of the export is parsed than they need."""
+    return _silver(spark, tables_dir).limit(5)
 
 
 # Gold variants -------------------------------------------------------------
@@ -292,6 +329,11 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.silver_null_profile(_silver(spark, tables_dir))
 
 
+def silver_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extremes, mean and percentiles of every numeric silver column."""
+    return quality.value_profile(_silver(spark, tables_dir))
+
+
 def raw_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs per raw column after null tokens are recognised."""
     return quality.raw_null_profile(_scan(spark, tables_dir))

@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgelake.functions.parsing import WHITE_SPACE
-from lodgelake.functions.room_types import clean_room_type
+from lodgelake.functions.parsing import WHITE_SPACE, null_tokens_to_null
+from lodgelake.functions.room_types import DEFAULT_SEED, clean_room_type
 from lodgelake.operators.numbering import sequential_ids
 from lodgelake.operators.profiling import parse_failures
 from lodgelake.operators.relational import bounded_broadcast_join
 from lodgelake.plans.schema import GROUP_KEYS, LISTING_COLUMNS, PARSED_COLUMNS
-from lodgelake.plans.silver import parsed_column
+from lodgelake.plans.silver import imputed_listings, parsed_column
+from lodgelake.session import shared_folder
+from lodgelake.sources.raw import clean_null_tokens
 
 _EDGES = re.compile(f"^[{re.escape(WHITE_SPACE)}]+|[{re.escape(WHITE_SPACE)}]+$")
 
@@ -66,6 +68,48 @@ def neighbourhood_spelling_variants(scan: DataFrame) -> DataFrame:
                  .select("neighbourhood", "folded", "records", "spellings"))
 
 
+def with_one_spelling(rows: DataFrame) -> DataFrame:
+    """`rows` with every neighbourhood under its commonest spelling, ties to the first in code point order.
+
+    Spellings that differ only by case, outer spaces or Unicode form are one
+    neighbourhood. NULL stays NULL.
+    """
+    shared_folder(rows.sparkSession)
+    texts = (rows.where(F.col("neighbourhood").isNotNull())
+                 .groupBy("neighbourhood").agg(F.count(F.lit(1)).alias("_n"))
+                 .withColumn("_folded", _fold_udf()("neighbourhood")).checkpoint())
+    names = texts.groupBy("_folded").agg(F.min(F.struct(-F.col("_n"), "neighbourhood"))["neighbourhood"].alias("_name"))
+    spellings = texts.join(names, "_folded").select("neighbourhood", "_name")
+    named = bounded_broadcast_join(rows, spellings, "neighbourhood", "left")
+    return named.select(*[F.col("_name").alias(c) if c == "neighbourhood" else F.col(c) for c in rows.columns])
+
+
+def silver_audit_trail(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Every raw value that silver lost or replaced: one row per record and column.
+
+    `raw` is the export as it stands, null tokens included. `reason` is
+    'null_token' for a text that stands for no value, 'unparseable' for other
+    text without a silver value, and 'imputed' for a drawn room type. One pass:
+    each record carries its raw texts past the parsing and is compared there.
+    """
+    columns = ["neighbourhood", "room_type", *PARSED_COLUMNS]
+    texts = F.struct(*[F.col(c) for c in columns], F.col("src_file"), F.col("src_line")).alias("_raw")
+    rows = imputed_listings(clean_null_tokens(raw.select("*", texts)), seed, more=[F.col("_raw")])
+
+    def entry(column: str) -> Column:
+        text, drawn = F.col(f"_raw.{column}"), F.lit(None).cast("string")
+        if column == "room_type":
+            reason, drawn = F.when(F.col("imputed"), "imputed"), F.col("room_type_simulated")
+        else:
+            is_token = text.isNotNull() & null_tokens_to_null(text).isNull()
+            reason = F.when(is_token, "null_token").when(text.isNotNull() & F.col(column).isNull(), "unparseable")
+        return F.struct(F.lit(column).alias("column_name"), text.alias("raw_value"), drawn.alias("silver_value"), reason.alias("reason"))
+
+    found = rows.select("id", "_raw.src_file", "_raw.src_line", F.explode(F.filter(
+        F.array(*[entry(c) for c in columns]), lambda e: e["reason"].isNotNull())).alias("_e"))
+    return found.select("id", "_e.column_name", "src_file", "src_line", "_e.raw_value", "_e.silver_value", "_e.reason")
+
+
 def _with_position(scan: DataFrame) -> DataFrame:
     """The scan with `_pos`, each record's rank in file order (map-only)."""
     return sequential_ids(scan, line="src_line", file="src_file", id_col="_pos")
@@ -81,13 +125,12 @@ def _position_of(ranked: DataFrame, found: DataFrame) -> DataFrame:
 def _candidates_only(rows: DataFrame, key: Column) -> DataFrame:
     """Rows whose `key` value occurs at least twice, NULL being a value like any other.
 
-    Keys are counted in a narrow, map-side combined pass and the rows joined to
-    the repeated ones. Adaptive execution sends those to every task when they
-    turn out small, and splits the rows of a very common key otherwise.
+    Keys are counted in a narrow, map-side combined pass. While the repeated
+    ones are few they go to every task, so other rows are never shuffled.
     """
     keyed = rows.withColumn("_key", key)
     repeated = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select(F.col("_key").alias("_repeated"))
-    return keyed.join(repeated, F.col("_key").eqNullSafe(F.col("_repeated")), "left_semi").drop("_key")
+    return bounded_broadcast_join(keyed, repeated, F.col("_key").eqNullSafe(F.col("_repeated")), "left_semi").drop("_key")
 
 
 def repeated_source_ids(scan: DataFrame) -> DataFrame:

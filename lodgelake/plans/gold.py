@@ -11,6 +11,8 @@ exactly the inner join of the two gold tables with NULL matching NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -105,25 +107,25 @@ def _with_score(df: DataFrame) -> DataFrame:
     return _shape(scored, GOLD_COST_BENEFIT).orderBy(*cost_benefit_order())
 
 
-def listing_measures(silver: DataFrame) -> DataFrame:
-    """Per group, in one histogram pass: price count, mean, p50 and p90 and
+def listing_measures(silver: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """Per group of `keys`, in one histogram pass: price count, mean, p50 and p90 and
     availability count, mean and p50 (NULL where the group has no value).
 
     Price and availability are stacked into one (group, measure, value)
     histogram, so both come from a single scan and a single shuffle.
     """
-    stacked = silver.select(*K, F.explode(F.array(
+    stacked = silver.select(*keys, F.explode(F.array(
         F.struct(F.lit("price").alias("_m"), F.col("price").cast("double").alias("_x")),
         F.struct(F.lit("availability").alias("_m"),
                  F.col("availability_365").cast("double").alias("_x")))).alias("_s")
-    ).select(*K, "_s._m", "_s._x").where(F.col("_x").isNotNull())
-    hist = stacked.groupBy(*K, "_m", F.col("_x").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    stats = histogram_stats(hist, K + ["_m"], [0.5, 0.9], ["_p50", "_p90"])
+    ).select(*keys, "_s._m", "_s._x").where(F.col("_x").isNotNull())
+    hist = stacked.groupBy(*keys, "_m", F.col("_x").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    stats = histogram_stats(hist, [*keys, "_m"], [0.5, 0.9], ["_p50", "_p90"])
 
     def pick(measure: str, col: str):
         return F.max(F.when(F.col("_m") == measure, F.col(col)))
 
-    return stats.groupBy(*K).agg(
+    return stats.groupBy(*keys).agg(
         pick("price", "n").alias("listings_count"),
         pick("price", "mean").alias("avg_price"),
         pick("price", "_p50").alias("p50_price"),
@@ -163,6 +165,25 @@ def gold_cost_benefit_from_tables(price: DataFrame, availability: DataFrame) ->
     return _with_score(null_safe_inner_join(price, med, K))
 
 
+def neighbourhood_profile(silver: DataFrame) -> DataFrame:
+    """One row per neighbourhood: listings, medians, review rate and the room type with the lowest cost-benefit score.
+
+    Pass rows from `diagnostics.with_one_spelling` to have spellings merged. A
+    neighbourhood without prices, availabilities or scores has NULLs there.
+    """
+    area = "neighbourhood"
+    measures = listing_measures(silver, [area]).select(area, "p50_price", "p50_availability_365")
+    best = gold_cost_benefit(silver).where(F.col("cost_benefit_score").isNotNull()).groupBy(area).agg(
+        F.min(F.struct("cost_benefit_score", "room_type_simulated")).alias("_best"))
+    best = best.select(area, F.col("_best.room_type_simulated").alias("best_room_type"), F.col("_best.cost_benefit_score").alias("best_score"))
+    columns = ["listings_count", "p50_price", "p50_availability_365", "avg_reviews_per_month", "best_room_type", "best_score"]
+    # Each part has one row per neighbourhood at most; grouping them lets NULL meet NULL.
+    parts = gold_reviews(silver).drop("avg_number_of_reviews")
+    for part in (measures, best):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    return parts.groupBy(area).agg(*[F.max(c).alias(c) for c in columns])
+
+
 def gold_price_approx(silver: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """As gold_price, with sketch percentiles that return observed prices."""
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)

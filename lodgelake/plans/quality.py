@@ -9,11 +9,15 @@ not by the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgelake.operators.percentiles import histogram_stats
 from lodgelake.operators.profiling import _long_form, null_profile
 from lodgelake.plans.schema import LISTING_COLUMNS, SILVER_SCHEMA
+from lodgelake.session import shared_folder
 
 # Silver columns whose values have plausibility bounds.
 BOUNDED_COLUMNS = (
@@ -90,3 +94,29 @@ def outlier_counts(silver: DataFrame, rules: DataFrame) -> DataFrame:
         return silver.sparkSession.createDataFrame(
             [], "column_name string, checked bigint, below bigint, above bigint")
     return _long_form(silver.agg(*aggs), names, ["checked", "below", "above"])
+
+
+def value_profile(silver: DataFrame, columns: Sequence[str] = BOUNDED_COLUMNS) -> DataFrame:
+    """Per numeric column, over its non-NULL values: how many, how many different, extremes, mean and exact percentiles.
+
+    All columns are stacked into one histogram, combined map-side. A column
+    without values has a row of NULLs.
+    """
+    shared_folder(silver.sparkSession)
+    stacked = silver.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in columns])).alias("_s")).select("_s.*")
+    hist = stacked.where(F.col("_v").isNotNull()).groupBy("column_name", "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
+    spread = hist.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("distinct_values"), F.min("_v").alias("min_value"), F.max("_v").alias("max_value"))
+    names = ["p01", "p50", "p99"]
+    ranks = histogram_stats(hist, ["column_name"], [0.01, 0.5, 0.99], names, count_name="present", mean_name="mean_value")
+    every = silver.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    none = F.lit(0).cast("long")
+    return every.join(spread, "column_name", "left").join(ranks, "column_name", "left").select(
+        "column_name", F.coalesce("present", none).alias("present"), F.coalesce("distinct_values", none).alias("distinct_values"),
+        "min_value", "max_value", "mean_value", *names)
+
+
+def bounds_from_profile(profile: DataFrame, low: str = "p01", high: str = "p99") -> DataFrame:
+    """Plausibility bounds taken from the data, for `nullify_outliers` and `outlier_counts`."""
+    return profile.select("column_name", F.col(low).alias("min_value"), F.col(high).alias("max_value"))

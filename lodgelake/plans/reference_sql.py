@@ -309,3 +309,73 @@ SELECT coalesce(p.neighbourhood, c.neighbourhood) AS neighbourhood,
        CASE WHEN p.p50_price <> 0 THEN c.p50_price / p.p50_price END AS p50_ratio
 FROM previous p FULL JOIN current c ON p.neighbourhood IS NOT DISTINCT FROM c.neighbourhood
                                    AND p.room_type_simulated = c.room_type_simulated"""
+
+_LOCAL_DATE = "'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})([ T][0-9:.]+)?$'"
+_LOCAL_PARTS = ", '-', ".join(f"regexp_extract({_strip('last_review')}, {_LOCAL_DATE}, {n})" for n in (3, 2, 1))
+SILVER_WITH_LOCAL_DATES_SQL = SILVER_LISTINGS_SQL.replace(
+    f"{_date('last_review')} AS last_review", f"coalesce({_date('last_review')}, try_cast(concat({_LOCAL_PARTS}) AS DATE)) AS last_review")
+
+_CURRENT_CTE = f"""dated AS (
+  SELECT s.*, n.id AS source_id, {_date("last_scraped")} AS last_scraped, n.number_of_reviews_ltm, i.room_type_clean
+  FROM silver s JOIN numbered n ON s.id = n._rid JOIN imputed i ON s.id = i.id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_id, CASE WHEN source_id IS NULL THEN id END
+                               ORDER BY last_scraped DESC NULLS LAST, id DESC) AS place,
+         count(*) OVER (PARTITION BY source_id, CASE WHEN source_id IS NULL THEN id END) AS records FROM dated)"""
+CURRENT_LISTINGS_SQL = f"""{_WITH_SILVER},
+{_CURRENT_CTE}
+SELECT source_id, last_scraped, records, {", ".join(_SILVER_COLUMNS)} FROM ranked WHERE place = 1"""
+
+LISTING_HISTORY_SQL = f"""{_WITH_SILVER},
+{_CURRENT_CTE},
+days AS (SELECT * FROM dated WHERE source_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY source_id, last_scraped ORDER BY id DESC) = 1),
+before AS (SELECT *, lag(struct_pack(a := price, b := minimum_nights, c := room_type_clean)) OVER w AS old
+           FROM days WINDOW w AS (PARTITION BY source_id ORDER BY last_scraped NULLS FIRST)),
+changed AS (SELECT * FROM before WHERE old IS NULL OR old IS DISTINCT FROM struct_pack(a := price, b := minimum_nights, c := room_type_clean))
+SELECT source_id, last_scraped AS valid_from,
+       lead(last_scraped) OVER (PARTITION BY source_id ORDER BY last_scraped NULLS FIRST) AS valid_to,
+       price, minimum_nights, room_type_clean FROM changed"""
+
+PROVEN_INCOME_SQL = f"""{_WITH_SILVER},
+{_CURRENT_CTE},
+counted AS (SELECT *, {_long("number_of_reviews_ltm")} AS reviews FROM ranked WHERE place = 1),
+earned AS (SELECT *, price * least(365.0, CAST(reviews AS DOUBLE) * greatest(coalesce(minimum_nights, 1), 1)) AS income
+           FROM counted WHERE price >= 0 AND reviews >= 0)
+SELECT neighbourhood, room_type_simulated, CAST(count(*) AS BIGINT) AS listings_count, avg(income) AS avg_income,
+       quantile_cont(income, 0.5) AS p50_income, quantile_cont(income, 0.9) AS p90_income
+FROM earned GROUP BY ALL"""
+
+
+def _audit(c: str) -> str:
+    if c == "room_type":
+        value, reason = "i.room_type_simulated", "CASE WHEN i.imputed THEN 'imputed' END"
+    else:
+        value = "CAST(NULL AS VARCHAR)"
+        reason = f"CASE WHEN r.{c} IN ({_TOKENS}) THEN 'null_token' WHEN r.{c} IS NOT NULL AND i.{c} IS NULL THEN 'unparseable' END"
+    return (f"SELECT i.id, {_q(c)} AS column_name, r.src_file, r.src_line, r.{c} AS raw_value, {value} AS silver_value, {reason} AS reason "
+            "FROM raw r JOIN imputed i ON r._rid = i.id")
+
+
+SILVER_AUDIT_TRAIL_SQL = f"""{_WITH_SILVER},
+raw AS (SELECT *, row_number() OVER (ORDER BY src_file, src_line) AS _rid FROM listings_raw),
+trail AS ({" UNION ALL ".join(_audit(c) for c in ("neighbourhood", "room_type", *PARSED_COLUMNS))})
+SELECT * FROM trail WHERE reason IS NOT NULL"""
+
+NEIGHBOURHOOD_PROFILE_SQL = f"""{_WITH_SILVER.replace("silver AS (", "spelled AS (")},
+spellings AS (SELECT neighbourhood, {_FOLD} AS folded, count(*) AS n FROM spelled WHERE neighbourhood IS NOT NULL GROUP BY ALL),
+names AS (SELECT folded, first(neighbourhood ORDER BY n DESC, neighbourhood) AS name FROM spellings GROUP BY folded),
+silver AS (SELECT s.* REPLACE (names.name AS neighbourhood)
+           FROM spelled s LEFT JOIN names ON names.folded = {_FOLD.replace("neighbourhood", "s.neighbourhood")}),
+{RANKING_CTE},
+best AS (SELECT neighbourhood, first(room_type_simulated ORDER BY cost_benefit_score, room_type_simulated) AS best_room_type,
+                min(cost_benefit_score) AS best_score FROM ranking WHERE cost_benefit_score IS NOT NULL GROUP BY neighbourhood)
+SELECT s.neighbourhood, CAST(count(*) AS BIGINT) AS listings_count, quantile_cont(price, 0.5) AS p50_price,
+       quantile_cont(CAST(availability_365 AS DOUBLE), 0.5) AS p50_availability_365, avg(reviews_per_month) AS avg_reviews_per_month,
+       any_value(b.best_room_type) AS best_room_type, any_value(b.best_score) AS best_score
+FROM silver s LEFT JOIN best b ON s.neighbourhood IS NOT DISTINCT FROM b.neighbourhood GROUP BY s.neighbourhood"""
+
+SILVER_VALUE_PROFILE_SQL = f"{_WITH_SILVER}\n" + "\nUNION ALL\n".join(
+    f"""SELECT {_q(c)} AS column_name, CAST(count(x) AS BIGINT) AS present, CAST(count(DISTINCT x) AS BIGINT) AS distinct_values,
+       min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value, quantile_cont(x, 0.01) AS p01,
+       quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.99) AS p99 FROM (SELECT CAST({c} AS DOUBLE) AS x FROM silver)""" for c in BOUNDED_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelake.functions.parsing import (
@@ -18,6 +18,7 @@ from lodgelake.functions.parsing import (
     DATE_PART,
     INTEGER,
     NUMBER,
+    date_laid_out,
     safe_date,
     safe_double,
     safe_long,
@@ -54,9 +55,9 @@ def parsed_column(name: str):
     raise KeyError(f"{name} is not a typed listing column")
 
 
-def parse_listing_fields(df: DataFrame, keep: Sequence) -> DataFrame:
+def parse_listing_fields(df: DataFrame, keep: Sequence, date_layouts: Sequence[str] = ()) -> DataFrame:
     """`keep` (names or named expressions) plus the eight typed listing
-    columns, parsed from text.
+    columns, parsed from text. Dates may also have one of `date_layouts`.
 
     Same rules as `parsed_column`, laid out as three projections so each
     field is trimmed once and each guard is evaluated once per value: Spark
@@ -69,8 +70,8 @@ def parse_listing_fields(df: DataFrame, keep: Sequence) -> DataFrame:
     for c in PARSED_COLUMNS:
         t = F.col(c)
         if c in DATE_COLUMNS:
-            staged.append(F.when(t.rlike(DATE) & ~t.startswith("0000"),
-                                 F.regexp_extract(t, DATE_PART, 1).try_cast("date")).alias(c))
+            iso = F.when(t.rlike(DATE) & ~t.startswith("0000"), F.regexp_extract(t, DATE_PART, 1).try_cast("date"))
+            staged.append(F.coalesce(iso, *[date_laid_out(t, layout) for layout in date_layouts]).alias(c))
             continue
         # Digits alone are read as integers only: as a double, one out of range could seem to fit.
         number = t.rlike(NUMBER) & ~t.rlike(INTEGER) if c in LONG_COLUMNS else t.rlike(NUMBER)
@@ -104,19 +105,24 @@ def imputed_listings(
     seed: int = DEFAULT_SEED,
     line: str = "src_line",
     file: str | None = "src_file",
+    date_layouts: Sequence[str] = (),
+    more: Sequence[Column] = (),
 ) -> DataFrame:
     """Silver columns plus the room type trail: raw `room_type`,
     `room_type_clean`, `draw` and `imputed` (the label was drawn).
 
+    `more` are named expressions over the raw record that its row carries too.
+
     Fields are parsed and room types cleaned in the scan tasks, before
     numbering, so any rows numbering has to shuffle carry typed values; only
     the draw, which needs the id, comes after.
     """
     require_columns(raw, REQUIRED_COLUMNS, "raw export")
     keep = [c for c in (file, line) if c is not None]
+    carried = raw.select(*more).columns
     parsed = parse_listing_fields(
-        raw.select(*REQUIRED_COLUMNS, *keep),
-        [*keep, "neighbourhood", "room_type", clean_room_type("room_type").alias("room_type_clean")])
+        raw.select(*REQUIRED_COLUMNS, *keep, *more),
+        [*keep, "neighbourhood", "room_type", clean_room_type("room_type").alias("room_type_clean"), *carried], date_layouts)
     numbered = sequential_ids(parsed, line=line, file=file, id_col="id")
     draw = seeded_uniform("id", seed)
     clean = F.col("room_type_clean")
@@ -125,6 +131,7 @@ def imputed_listings(
         draw.alias("draw"),
         fill_missing(clean, bucket_choice(draw)).alias("room_type_simulated"),
         clean.isNull().alias("imputed"),
+        *carried,
     )
 
 
@@ -133,7 +140,11 @@ def silver_listings(
     seed: int = DEFAULT_SEED,
     line: str = "src_line",
     file: str | None = "src_file",
+    date_layouts: Sequence[str] = (),
 ) -> DataFrame:
-    """The eleven silver columns, in order, with the silver schema."""
-    out = imputed_listings(raw, seed, line, file)
+    """The eleven silver columns, in order, with the silver schema.
+
+    Dates are read as ISO dates, or else as one of `date_layouts` such as 'DD/MM/YYYY'.
+    """
+    out = imputed_listings(raw, seed, line, file, date_layouts)
     return out.select(*[F.col(f.name).cast(f.dataType) for f in SILVER_SCHEMA.fields])

@@ -180,8 +180,8 @@ def rerun_gold_from_stored_silver(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def ingest_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze from the primary export, or from the sample extract when the
-    primary cannot be read."""
+    """Bronze from the primary export, or from the sample extract when any file
+    of the primary cannot be read."""
     scan, _ = scan_with_fallback(spark, _raw_path(tables_dir), f"{tables_dir}/listings_sample.parquet")
     lake = _lake(spark, "bronze")
     write_layer(scan, lake.bronze)

@@ -69,8 +69,10 @@ def _manifest(spark: SparkSession, store: str) -> tuple[int, dict[str, str]]:
     return int(names[0].split(".")[0]) if names else 0, {}
 
 
-def _remove_oldest(spark: SparkSession, store: str, name: str) -> None:
+def keep_latest(spark: SparkSession, store: str, name: str, *new: str) -> None:
+    """Note what was newly written for a layer, and remove all but the last KEPT_VERSIONS that this process wrote."""
     written = _written[store, name]
+    written += [folder for folder in new if folder not in written]
     for old in written[:-KEPT_VERSIONS]:
         files, at = _files(spark, old)
         files.delete(at, True)
@@ -80,10 +82,10 @@ def _remove_oldest(spark: SparkSession, store: str, name: str) -> None:
 def write_version(df: DataFrame, path: str) -> tuple[str, int]:
     """Store df beside the current version of a layer; its folder within the store, and its rows."""
     store, name = _place(path)
-    version, seen = f"_versions/{uuid.uuid4().hex}/{name}", Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{store}/{version}")
-    _written[store, name].append(f"{store}/{version}")
-    return version, int(seen.get["rows"])
+    folder, seen = f"_versions/{uuid.uuid4().hex}", Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{store}/{folder}/{name}")
+    _written[store, name].append(f"{store}/{folder}")
+    return f"{folder}/{name}", int(seen.get["rows"])
 
 
 def switch_layers(spark: SparkSession, versions: dict[str, str]) -> None:
@@ -105,17 +107,17 @@ def switch_layers(spark: SparkSession, versions: dict[str, str]) -> None:
                 raise
             stream.write(bytearray(json.dumps(current | changed), "utf-8"))
             stream.close()
-            _written[store, "_manifests"].append(target)
             break
-        for name in ("_manifests", *changed):
-            _remove_oldest(spark, store, name)
+        keep_latest(spark, store, "_manifests", target)
+        for name in changed:
+            keep_latest(spark, store, name)
 
 
 def discard_versions(spark: SparkSession, versions: dict[str, str]) -> None:
     """Remove versions that this process has written and that never became current."""
     for path, version in versions.items():
         store, name = _place(path)
-        folder = f"{store}/{version}"
+        folder = f"{store}/{version.removesuffix('/' + name)}"
         if folder in _written[store, name]:
             files, at = _files(spark, folder)
             files.delete(at, True)

@@ -62,3 +62,18 @@ def test_files_with_another_header_order_fail_and_names_are_decoded(spark, tmp_p
     (tmp_path / "other.csv").write_text("x,k\n2,1\n")
     with pytest.raises(Exception, match="header"):
         scan_export_csv(spark, str(tmp_path)).collect()
+
+
+def test_several_tasks_read_one_file_of_one_line_records(spark, scratch):
+    for f, n in enumerate((4000, 3, 900)):
+        lines = ['k,x,note', *(f'{f}-{i}, NA ,"quoted, ""text"" {i}"' if i % 3 else f'{f}-{i},NA,{"long " * (i % 40)}' for i in range(n))]
+        _write(f"{scratch}/root/e{f}.csv", "\n".join(lines) + "\n")
+    expected = sorted(map(tuple, scan_export_csv(spark, f"{scratch}/root").collect()), key=str)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        split = scan_export_csv(spark, f"{scratch}/root", one_line_records=True)
+        assert split.where("src_file = 'e0.csv'").selectExpr("spark_partition_id() AS task").distinct().count() > 3
+        assert sorted(map(tuple, split.collect()), key=str) == expected
+        assert split.where("x IS NULL").agg({"src_line": "max"}).first()[0] == 4000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

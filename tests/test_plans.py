@@ -92,3 +92,16 @@ def test_a_failing_write_leaves_the_stored_layer(spark, scratch):
         write_layer(spark.range(9).where(F.col("id") >= 0).select(
             F.when(F.col("id") == 8, F.raise_error(F.lit("broken on purpose"))).otherwise(F.col("id")).alias("id")), f"{scratch}/layer")
     assert read_layer(spark, f"{scratch}/layer").count() == 5
+
+
+def test_duplicate_reports_shuffle_candidate_records_only(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from lodgelake.plans.diagnostics import _candidates_only
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scan = scan_listings_table(spark, f"{data_root}/sf0.001/listings_raw.parquet")
+        plan = _plan(_candidates_only(scan, F.col("id")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan

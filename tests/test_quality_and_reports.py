@@ -210,3 +210,30 @@ def test_fallback_replaces_a_damaged_primary(spark, data_root, tmp_path):
     sample = f"{data_root}/sf0.001/listings_sample.parquet"
     df, used = scan_with_fallback(spark, str(damaged), sample)
     assert used == sample and df.count() == 400
+
+
+def test_fallback_replaces_a_primary_with_one_damaged_file(spark, data_root, scratch):
+    import glob
+    from lodgelake.sources.raw import scan_export_csv, scan_with_fallback
+    sample = f"{data_root}/sf0.001/listings_sample.parquet"
+    spark.read.parquet(f"{data_root}/sf0.001/listings_raw.parquet").repartition(4).write.parquet(f"{scratch}/primary")
+    assert scan_with_fallback(spark, f"{scratch}/primary", sample)[1] == f"{scratch}/primary"
+    cut = sorted(glob.glob(f"{scratch}/primary/part-*.parquet"))[2]
+    with open(cut, "r+b") as file:  # cut short for the test
+        file.truncate(5000)
+    df, used = scan_with_fallback(spark, f"{scratch}/primary", sample)
+    assert used == sample and df.count() == 400
+    with pytest.raises(Exception, match="division|DIVIDE"):  # an error of another kind is not hidden
+        scan_with_fallback(spark, sample, sample, lambda s, p: s.read.parquet(p).selectExpr("1 / (src_line - src_line) AS x"))
+
+
+def test_bounds_can_come_from_the_value_profile(spark):
+    from lodgelake.plans.quality import BOUNDED_COLUMNS, bounds_from_profile, nullify_outliers, outlier_counts, value_profile
+    silver = spark.range(101).selectExpr("id", *[f"CAST(id AS DOUBLE) AS {c}" for c in BOUNDED_COLUMNS[:-1]], "CAST(NULL AS DOUBLE) AS availability_365")
+    profile = value_profile(silver)
+    rows = {r.column_name: tuple(r)[1:] for r in profile.collect()}
+    assert rows["price"] == (101, 101, 0.0, 100.0, 50.0, 1.0, 50.0, 99.0)
+    assert rows["availability_365"] == (0, 0, *[None] * 6)
+    bounds = bounds_from_profile(profile)
+    assert nullify_outliers(silver, bounds).where("price IS NULL").count() == 2
+    assert {(r.below, r.above) for r in outlier_counts(silver, bounds).where("checked > 0").collect()} == {(1, 1)}

@@ -7,7 +7,7 @@ earlier document has too are cut out, and the rest is tokenized and packed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelake.llm.near_duplicates import near_duplicates
@@ -20,10 +20,15 @@ from lodgelake.session import new_run_folder
 LEAST_QUALITY = 0.3
 
 
+def whole() -> Column:
+    """A document in one column, so that no name of its columns can clash with what a stage adds."""
+    return F.struct("*").alias("document")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text scores at least LEAST_QUALITY; the labels lie beside the documents."""
     weights = trained_weights(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, weights, score_col="_quality").where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    return score_quality(docs.select(whole(), "text"), weights).where(F.col("score") >= LEAST_QUALITY).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,19 +39,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ids in a group one row stays, and a missing id ranks after every real one.
     """
     folder = new_run_folder(spark, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(whole(), F.monotonically_increasing_id().alias("row")).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id").checkpoint()
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(rank)["_row"].alias("_row"))
-    others = groups.join(first, "_row", "left_anti").select("_row")
-    return bounded_broadcast_join(rows, others, "_row", "left_anti").select(docs.columns)
+    groups = near_duplicates(rows.select("row", "document.text"), id_col="row").select(F.col("doc_id").alias("row"), "component_id").checkpoint()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.select("row", "document.doc_id").join(groups, "row").groupBy("component_id").agg(F.min(rank)["row"].alias("row"))
+    others = groups.join(first, "row", "left_anti").select("row")
+    return bounded_broadcast_join(rows, others, "row", "left_anti").select("document.*")
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the strings of 50 bytes or more that an earlier one has; `n_chars` follows the text."""
-    kept = remove_repeated_strings(docs).withColumn("text", whole_characters("kept"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = remove_repeated_strings(docs.select(whole(), "doc_id", "text")).select("document", whole_characters("kept").alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,3 +86,18 @@ def test_small_means_keep_their_digits_and_integers_their_range(spark):
     assert abs(tiny.select(order_free_mean(tiny.v)).first()[0] - 3e-10) < 1e-20
     texts = spark.createDataFrame([("-9223372036854775809",), ("-9223372036854775808",), ("9223372036854775808",), ("3.0",)], "t string")
     assert [r[0] for r in texts.select(safe_long("t")).collect()] == [None, -2**63, None, 3]
+
+
+def test_dates_in_other_layouts(spark):
+    import datetime as dt
+
+    import pytest
+    from lodgelake.functions.parsing import date_laid_out
+    texts = ["03/04/2025", " 3/4/2025 ", "26/09/2025 10:30", "04/13/2025", "31/02/2025", "01/01/0000", "2025-04-03", "2025", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    day = dt.date(2025, 4, 3)
+    assert [r[0] for r in df.select(date_laid_out("t", "DD/MM/YYYY")).collect()] == [day, day, dt.date(2025, 9, 26), *[None] * 7]
+    dots = spark.createDataFrame([("04.03.2025",), ("04x03x2025",)], "t string")
+    assert [r[0] for r in dots.select(date_laid_out("t", "MM.DD.YYYY")).collect()] == [day, None]
+    with pytest.raises(ValueError, match="layout"):
+        date_laid_out("t", "DD/MM")

@@ -155,6 +155,11 @@ def proven_income_by_neighbourhood_roomtype(spark: SparkSession, tables_dir: str
     return _stored(spark, current.proven_income(_scan(spark, tables_dir)), "proven_income_by_neighbourhood_roomtype")
 
 
+def nearby_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's price beside those of its nearest comparables, stored and read back."""
+    return _stored(spark, current.nearby_price_comparison(_scan(spark, tables_dir)), "nearby_price_comparison")
+
+
 def silver_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw value that silver lost or replaced, stored beside silver and read back."""
     return _stored(spark, diagnostics.silver_audit_trail(read_parquet(spark, _raw_path(tables_dir))), "silver_audit_trail")

@@ -347,6 +347,25 @@ SELECT neighbourhood, room_type_simulated, CAST(count(*) AS BIGINT) AS listings_
 FROM earned GROUP BY ALL"""
 
 
+NEARBY_PRICE_COMPARISON_SQL = f"""{_WITH_SILVER},
+{_CURRENT_CTE},
+located AS (SELECT * FROM ranked WHERE place = 1 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+pairs AS (
+  SELECT a.id, b.id AS other, b.price,
+         CAST(round(200 * 6371000 * asin(least(1, sqrt(
+           sin(radians(b.latitude - a.latitude) / 2) ** 2
+           + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2)))) AS BIGINT) AS cm
+  FROM located a JOIN located b ON a.room_type_simulated = b.room_type_simulated AND a.id <> b.id AND b.price IS NOT NULL),
+nearest AS (
+  SELECT id, unnest(min(struct_pack(cm := cm, other := other, price := price), 10)) AS near FROM pairs GROUP BY id),
+medians AS (
+  SELECT id, CAST(count(*) AS BIGINT) AS comparables, quantile_cont(near.price, 0.5) AS p50_nearby_price, max(near.cm) / 100 AS farthest_m
+  FROM nearest GROUP BY id)
+SELECT l.id, neighbourhood, room_type_simulated, price, coalesce(comparables, 0) AS comparables, p50_nearby_price, farthest_m,
+       CASE WHEN p50_nearby_price <> 0 THEN price / p50_nearby_price END AS price_ratio
+FROM located l LEFT JOIN medians m ON l.id = m.id"""
+
+
 def _audit(c: str) -> str:
     if c == "room_type":
         value, reason = "i.room_type_simulated", "CASE WHEN i.imputed THEN 'imputed' END"

@@ -48,6 +48,7 @@ PAIRS = [
     (jobs.current_listings, R.CURRENT_LISTINGS_SQL),
     (jobs.listing_history, R.LISTING_HISTORY_SQL),
     (jobs.proven_income_by_neighbourhood_roomtype, R.PROVEN_INCOME_SQL),
+    (jobs.nearby_price_comparison, R.NEARBY_PRICE_COMPARISON_SQL),
     (jobs.neighbourhood_profile, R.NEIGHBOURHOOD_PROFILE_SQL),
     (jobs.silver_audit_trail, R.SILVER_AUDIT_TRAIL_SQL),
     (jobs.silver_value_profile, R.SILVER_VALUE_PROFILE_SQL),
@@ -73,7 +74,7 @@ def test_ordered_job_matches_sql(spark, data_root, job, sql, variant):
     assert_same_as_sql(job(spark, folder), sql, table_paths(folder), ordered=True)
 
 
-ODD = [jobs.current_listings, jobs.listing_history, jobs.proven_income_by_neighbourhood_roomtype, jobs.neighbourhood_profile,
+ODD = [jobs.current_listings, jobs.nearby_price_comparison, jobs.listing_history, jobs.proven_income_by_neighbourhood_roomtype, jobs.neighbourhood_profile,
        jobs.silver_audit_trail, jobs.silver_value_profile, jobs.silver_with_extra_date_formats, jobs.gold_price_trend_by_review_month, jobs.gold_refresh_diff, jobs.host_concentration, jobs.scrape_freshness, jobs.silver_listings, jobs.gold_price_by_neighbourhood_roomtype, jobs.repeated_source_ids,
        jobs.exact_duplicate_records, jobs.neighbourhood_spelling_variants, jobs.raw_null_profile]
 

@@ -85,8 +85,10 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
     turns = F.sort_array(F.collect_list("turn"))
     windows = _turns(conversations, budget, history).groupBy("conv_id", "window").agg(turns.alias("turns"))
     ordered = Window.partitionBy("conv_id").orderBy("window")
-    tail = F.filter(F.slice("turns", F.greatest(F.size("turns") - history_turns + 1, F.lit(1)), history_turns),
-                    lambda t: t["tokens"] <= history // history_turns)
+    last = F.slice("turns", F.greatest(F.size("turns") - history_turns + 1, F.lit(1)), history_turns)
+    tokens = lambda turns: F.aggregate(turns, F.lit(0).cast("long"), lambda n, t: n + t["tokens"])
+    # A turn is repeated if it and all after it have room, so no answer follows a gap.
+    tail = F.filter(last, lambda t, i: tokens(F.slice(last, i + 1, history_turns)) <= history)
     opening = F.first(F.filter(F.slice("turns", 1, 1), lambda t: t["role"] == "system")).over(ordered)
     windows = windows.select("conv_id", "window", "turns", F.row_number().over(ordered).alias("number"),
                              opening.alias("system"), F.lag(tail).over(ordered).alias("tail"))

@@ -63,3 +63,10 @@ def test_chat_windows_give_every_turn_back(spark):
         digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
         expected[c] = (len(turns), digest("".join(f"{role}\n{t}\n" for _, role, t in turns)), len(loss), digest(loss))
     assert {r.conv_id: tuple(r)[1:5] for r in chat.conversation_digests(df).collect()} == expected
+
+
+def test_a_window_repeats_the_last_turns_that_fit_together(spark):
+    # Made-up turns. Two of the short ones fit in the repeated history, but only one long one.
+    rows = [(c, t, ["user", "assistant"][t % 2], "word " * size) for c, size in enumerate([5, 40]) for t in range(60)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), 400, 80).collect()
+    assert {(w.conv_id, w.n_repeated) for w in windows if w.window} == {(0, 2), (1, 1)}

@@ -44,7 +44,9 @@ GRAM_BYTES = 22
 KEY_BYTES = 8
 SORTED_AT_ONCE = 400_000
 MAX_RUN = 64
+# At least so many buckets, and several for each shuffle partition.
 BUCKETS = 4096
+BUCKETS_PER_PARTITION = 4
 # One text in so many is looked at to place the splitters, which only balance the buckets.
 SAMPLED_ONE_IN = 100
 TOP_BIT = np.uint64(1 << 63)  # flipped, unsigned numbers sort as signed ones
@@ -125,7 +127,10 @@ def _suffixes(texts: DataFrame, width: int, gram: int) -> DataFrame:
             offset, leading = block.starts[doc], (leading ^ TOP_BIT).view(np.int64)
             # Settled runs have nothing to meet, so they are dealt out evenly.
             leading[settled] = 0
-            bucket = np.where(settled, a % BUCKETS, np.searchsorted(splitters, leading, "right")).astype(np.int32)
+            # Leading bytes frequent enough to be several borders share the buckets between them, dealt by the whole gram.
+            low, high = (np.searchsorted(splitters, leading, side) for side in ("left", "right"))
+            dealt = low + (runs.gram[run] % (high - low + 1).astype(np.uint64)).astype(np.int64)
+            bucket = np.where(settled, a % (len(splitters) + 1), dealt).astype(np.int32)
             length = np.where(settled, b - a, 0).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket), pa.array(leading), pa.array(ids[doc]),
@@ -137,7 +142,11 @@ def _suffixes(texts: DataFrame, width: int, gram: int) -> DataFrame:
 
 
 def _splitters(texts: DataFrame, width: int, gram: int) -> np.ndarray:
-    """Borders of about equally full ranges of leading bytes, from the grams of a few texts."""
+    """Borders of about equally full ranges of leading bytes, from the grams of a few texts.
+
+    Very frequent leading bytes are several borders in a row.
+    """
+    buckets = max(BUCKETS, BUCKETS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     few = texts.where(F.abs(F.xxhash64("row_id", "text_key")) % SAMPLED_ONE_IN == 0)
 
     def sample(batches):
@@ -148,9 +157,9 @@ def _splitters(texts: DataFrame, width: int, gram: int) -> np.ndarray:
                 leading = _leading(block.data, grams, runs.gram, runs.first, width - gram + 1)[::16]
                 yield pa.RecordBatch.from_arrays([pa.array((leading ^ TOP_BIT).view(np.int64))], ["leading"])
 
-    borders = np.arange(1, BUCKETS) / BUCKETS
-    found = few.mapInArrow(sample, "leading long").select(F.percentile_approx("leading", borders.tolist(), 20_000)).first()[0]
-    return np.unique(np.array(found or [], np.int64))
+    borders = np.arange(1, buckets) / buckets
+    found = few.mapInArrow(sample, "leading long").select(F.percentile_approx("leading", borders.tolist(), 5 * buckets)).first()[0]
+    return np.array(found or [], np.int64)
 
 
 def _leading(data: np.ndarray, grams: np.ndarray, wanted: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:

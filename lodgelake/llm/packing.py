@@ -10,7 +10,7 @@ so every task continues the round where it stands, whatever other tasks do.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,12 +23,13 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from lodgelake.llm.text import blocks
-from lodgelake.operators.relational import bounded_broadcast_join
+from lodgelake.operators.relational import bounded_broadcast_join, top_k
 from lodgelake.session import new_run_folder
 
 SEQUENCE_TOKENS = 1024
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
 TOKEN_BYTES = 4
+MAX_QUEUES = 1000
 PIECES = "array<struct<start:long,length:long,sequence_id:long,offset:long>>"
 
 
@@ -102,7 +103,7 @@ def cut(mixture: Mixture, queue: int, first: int, n_tokens: int, length: int) ->
     return pieces
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """One row per document: its ids as little-endian 32-bit numbers, and its place in this task's queue."""
     def encode(batches):
         ids_of, part, queued = fast_encoder(tokenizer_path), TaskContext.get().partitionId(), {}
@@ -115,14 +116,20 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, tex
                 queued[queue] = queued.get(queue, 0) + n
             part_, before, n_tokens, ids = (list(c) for c in zip(*rows, strict=True))
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id"), block.rows.column("queue"), pa.array(part_, pa.int32()),
+                [*(block.rows.column(c) for c in ("doc_id", "source", "queue")), pa.array(part_, pa.int32()),
                  pa.array(before, pa.int64()), pa.array(n_tokens, pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "queue", "part", "before", "doc_tokens", "ids"])
+                ["doc_id", "source", "queue", "part", "before", "doc_tokens", "ids"])
 
-    return docs.select(
-        docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[source_col].cast("string"), F.lit("")).alias("queue"),
-        F.coalesce(docs[text_col], F.lit("")).alias("text"),
-    ).mapInArrow(encode, "doc_id long, queue string, part int, before long, doc_tokens long, ids binary")
+    return docs.mapInArrow(encode, "doc_id long, source string, queue string, part int, before long, doc_tokens long, ids binary")
+
+
+def with_queues(docs: DataFrame, weighted: Sequence[str], id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """doc_id, source, text and `queue`: the source, or '' for all sources but the weighted and the largest ones."""
+    rows = docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[source_col].cast("string"), F.lit("")).alias("source"),
+                       F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    order = [F.col("source").isin(list(weighted)).desc(), F.col("count").desc(), F.col("source")]
+    queues = top_k(rows.groupBy("source").count(), order, MAX_QUEUES).select("source", F.col("source").alias("queue"))
+    return rows.join(F.broadcast(queues), "source", "left").select("doc_id", "source", F.coalesce("queue", F.lit("")).alias("queue"), "text")
 
 
 # How byte-level BPE splits a text before it merges bytes.
@@ -165,12 +172,13 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, weights: Mapping
 
     NULL and empty texts have the end token alone. Documents without a source
     share one queue. Repeated rows are packed each for itself and NULL ids stay
-    NULL; other columns are not read. Sources, of which a corpus has few, are
-    the only thing listed on the driver.
+    NULL; other columns are not read. The 1000 largest sources have a queue each,
+    sources with a weight before all others; the rest share one queue.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "tokens")
-    tokenize(docs, tokenizer_path, end_id, id_col, text_col, source_col).write.option("compression", "zstd").parquet(folder)
+    queued = with_queues(docs, list(weights or ()), id_col, text_col, source_col)
+    tokenize(queued, tokenizer_path, end_id).write.option("compression", "zstd").parquet(folder)
     tokens = spark.read.parquet(folder)
     parts = tokens.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("part_tokens"))
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -190,7 +198,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, weights: Mapping
                           for q, f, n in zip(queue, first.tolist(), n_tokens.tolist(), strict=True)], dtype=object)
 
     placed = bounded_broadcast_join(tokens, parts, ["queue", "part"])
-    pieces = placed.select("doc_id", F.col("queue").alias("source"), "doc_tokens", "ids",
+    pieces = placed.select("doc_id", "source", "doc_tokens", "ids",
                            F.explode(place("queue", F.col("queued") + F.col("before"), "doc_tokens")).alias("piece"))
     size = F.lit(TOKEN_BYTES)
     return pieces.select("doc_id", "source", "piece.start", "piece.length", "doc_tokens", "piece.sequence_id", "piece.offset",

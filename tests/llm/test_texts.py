@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lodgelake.llm import encoding, license_scan, near_duplicates, packing, quality, repeats, substring_dedup, suffix_dedup
+from lodgelake.llm.text import keyed_texts
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -67,6 +68,21 @@ def test_passages_and_strings_go_where_an_earlier_text_has_them(docs, monkeypatc
     assert ordered((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in found.collect()) == ordered(expected)
 
 
+def test_strings_after_very_frequent_bytes_are_dealt_over_several_buckets(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SAMPLED_ONE_IN", 1)
+    rows = [(i, f"{'=' * 40}{prose(40 + i % 9, 12)}{'=' * 40}{prose(i, 5)}", None, None, None) for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    borders = suffix_dedup._splitters(keyed_texts(docs, "doc_id", "text"), 50, 22)
+    assert len(set(borders.tolist())) < len(borders)
+    expected = [(i, g, bytes(k)) for i, _, g, k in without_repeats(rows, lambda b: b, 50)]
+    found = suffix_dedup.remove_repeated_strings(docs).collect()
+    assert ordered((r.doc_id, r.n_removed, bytes(r.kept)) for r in found) == ordered(expected)
+    texts = {i: t.encode() for i, t, *_ in rows}
+    for r in found:  # the kept bytes are what lies around so many gaps
+        assert (r.n_spans == 0) == (r.n_removed == 0) and r.n_spans * 50 <= r.n_removed
+        assert r.n_removed == len(texts[r.doc_id]) - len(r.kept)
+
+
 @pytest.mark.parametrize(("n", "percent", "group"), [(3, 90, 3000), (5, 80, 3000), (3, 90, 3)])
 def test_near_duplicates_form_the_groups_of_all_pairs(spark, monkeypatch, n, percent, group):
     monkeypatch.setattr(near_duplicates, "GROUP_SETS", group)
@@ -146,6 +162,17 @@ def test_packed_pieces_hold_every_token_once_in_full_sequences(docs):
             assert [t for _, part in sorted(by_doc[doc_id]) for t in part] == list(ids)
 
 
+def test_many_small_sources_share_a_queue(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+    rows = [(i, prose(i, 20), "big" if i % 2 else f"site{i}.example") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    pieces = packing.pack(docs, f"{TOKENIZERS}/byte_bpe_50k.json", weights={"site6.example": 2.0, "big": 1.0}).collect()
+    assert {(p.doc_id, p.source) for p in pieces} == {(i, source) for i, _, source in rows}
+    places = sorted((p.sequence_id, p.offset, p.length) for p in pieces)
+    assert sum(n for *_, n in places) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+    assert all(a + n == b for (s, a, n), (t, b, _) in zip(places, places[1:], strict=False) if s == t)
+
+
 def test_texts_with_millions_of_spaces_are_packed(spark):
     path, text = f"{TOKENIZERS}/byte_bpe_50k.json", "a" + " " * 2_000_000 + "b <|endoftext|>"
     pieces = packing.pack(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string"), path).collect()

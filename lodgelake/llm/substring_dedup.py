@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lodgelake.llm.repeats import (
     Units,
@@ -22,7 +23,6 @@ from lodgelake.llm.repeats import (
     with_spans,
 )
 from lodgelake.llm.text import Block, RollingHash, blocks, keyed_texts, mix, original_id, string_array, words
-from lodgelake.operators.relational import bounded_broadcast_join
 
 WINDOW_WORDS = 50
 GRAM_WORDS = 12
@@ -57,13 +57,10 @@ def repeated_windows(texts: DataFrame, width: int, gram: int) -> DataFrame:
                  pa.array((starts[first] - offset).astype(np.int32)), pa.array((starts[last] + 1 - offset).astype(np.int32)),
                  pa.array(known)], ["hash", "row_id", "text_key", "start", "end", "known"])
 
-    hashed = texts.mapInArrow(hash_windows, "hash long, row_id long, text_key long, start int, end int, known boolean").checkpoint()
-    # Tasks find the first document of each hash in part before they shuffle, so a passage found everywhere fills no task.
-    ids = hashed.where("NOT known").groupBy("hash").agg(F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id"))
-    repeated = ids.where("last_id > first_id").select("hash", "first_id")
-    later = bounded_broadcast_join(hashed.where("NOT known"), repeated, "hash").where("row_id > first_id")
-    found = ["row_id", "text_key", "start", "end"]
-    return hashed.where("known").select(found).union(later.select(found))
+    hashed = texts.mapInArrow(hash_windows, "hash long, row_id long, text_key long, start int, end int, known boolean")
+    # Copies within a block are settled by now, so a passage found everywhere has about one row a block here.
+    first_id = F.min("row_id").over(Window.partitionBy("hash"))
+    return hashed.withColumn("first_id", first_id).where("known OR row_id > first_id").select("row_id", "text_key", "start", "end")
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, gram: int = GRAM_WORDS, id_col: str = "doc_id",

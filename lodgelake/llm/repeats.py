@@ -91,10 +91,10 @@ def settled_here(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """
     bits = max(1, (8 * len(hashes)).bit_length())
     place = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-    falling = np.arange(len(ids))[::-1]
+    falling = np.arange(len(ids), dtype=np.int32)[::-1]
     if (ids[1:] < ids[:-1]).any():
-        falling = np.argsort(-ids, kind="stable")
-    table = np.zeros(1 << bits, np.int64)
+        falling = np.argsort(-ids, kind="stable").astype(np.int32)
+    table = np.zeros(1 << bits, np.int32)
     table[place[falling]] = falling  # the last one written, with the smallest id, stays
     first = table[place]
     return (hashes[first] == hashes) & (ids[first] < ids)
